@@ -1,0 +1,24 @@
+"""Set operations with missing values treated as values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_distinct_rows(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """A one-column count of distinct ``columns`` tuples, null as a value."""
+    return df.agg(F.count_distinct(F.struct(*[F.col(c) for c in columns])).alias(name))
+
+
+def orphan_keys(keys: DataFrame, reference: DataFrame) -> DataFrame:
+    """Distinct rows of ``keys`` absent from ``reference`` (same columns);
+    null equals null."""
+    return keys.subtract(reference)
+
+
+def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of ``a`` beyond their count in ``b``, once per surplus copy."""
+    return a.exceptAll(b)
