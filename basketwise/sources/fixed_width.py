@@ -78,20 +78,34 @@ FILE_YEAR_PATTERN = r"(?<![0-9])([0-9]{4})(?![0-9])"
 def record_text(record: Column | str = "record") -> Column:
     """The line without a trailing carriage return."""
     c = F.col(record) if isinstance(record, str) else record
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def _sql_quote(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def field_sql(spec: FieldSpec, text: str = "__text") -> str:
-    """SQL expression of one field cut from ``text``: trimmed, blank or NA
-    as null, then typed behind a pattern check so bad text gives null.
+def _slice_sql(spec: FieldSpec) -> str:
+    """One field's characters, trimmed of spaces.
 
-    The parse is written as one SQL projection: Spark builds its plan in a
-    single call, and the numeric casts only ever see well-formed numbers."""
-    value = f"nullif(nullif(trim(substring({text}, {spec.start}, {spec.width})), ''), 'NA')"
+    Delivered records are plain ASCII, where characters and bytes coincide;
+    slicing the bytes is then a constant-time copy, while slicing text must
+    walk the line to find each character position.  A line holding other
+    characters is sliced as text, so positions always count characters."""
+    fast = f"cast(substring(__bytes, {spec.start}, {spec.width}) AS STRING)"
+    slow = f"substring(__text, {spec.start}, {spec.width})"
+    return f"trim(CASE WHEN __bytes IS NOT NULL THEN {fast} ELSE {slow} END)"
+
+
+def field_sql(spec: FieldSpec) -> str:
+    """SQL expression of one field: trimmed, blank or NA as null, then typed
+    behind a pattern check so bad text gives null.
+
+    Numbers and dates are cast only when the trimmed slice has the right
+    form, which already excludes '' and 'NA'.  Keeping each expression this
+    small keeps the whole projection inside one compiled, JIT-friendly
+    code-generated method."""
+    value = _slice_sql(spec)
     if spec.kind in ("bigint", "int"):
         return f"CASE WHEN {value} RLIKE {_sql_quote(INTEGER_TEXT)} THEN try_cast({value} AS {spec.kind.upper()}) END"
     if spec.kind == "double":
@@ -99,10 +113,18 @@ def field_sql(spec: FieldSpec, text: str = "__text") -> str:
     if spec.kind == "date":
         return f"CASE WHEN {value} RLIKE {_sql_quote(DATE_TEXT)} THEN try_to_date({value}, 'yyyy-MM-dd') END"
     if spec.kind == "string":
-        return value
+        return f"nullif(nullif({value}, ''), 'NA')"
     raise ValueError(f"unknown field kind {spec.kind!r} for {spec.name}")
 
 
+def _line_columns(record_col: str) -> dict[str, Column]:
+    """``__text``: the line without a trailing carriage return; ``__bytes``:
+    its bytes when the line is ASCII, else null."""
+    text = record_text(record_col)
+    ascii_line = F.octet_length(text) == F.length(text)
+    return {"__text": text, "__bytes": F.when(ascii_line, text.cast("binary"))}
+
+
 def year_from_file_name(source_file: Column | str = "source_file") -> Column:
     """The 4-digit year in a delivered file's name, as int (null if none)."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
@@ -128,8 +150,7 @@ def parse_fixed_width(
         if spec.kind == "filler" or (wanted is not None and spec.name not in wanted):
             continue
         exprs.append(f"{field_sql(spec)} AS `{spec.name}`")
-    with_text = lines.withColumn("__text", record_text(record_col))
-    return with_text.selectExpr(*exprs)
+    return lines.withColumns(_line_columns(record_col)).selectExpr(*exprs)
 
 
 def parse_purchase_lines(lines: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
