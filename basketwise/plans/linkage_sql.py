@@ -242,3 +242,12 @@ SELECT 'left', (SELECT count(*) FROM a WHERE panel_id NOT IN (SELECT panel_id FR
 UNION ALL
 SELECT 'joined', (SELECT count(*) FROM b WHERE panel_id NOT IN (SELECT panel_id FROM a))
 """
+
+# The parsed purchase table after every file has been loaded once.
+LOAD_PURCHASE_FILES_INCREMENTAL_SQL = (
+    "WITH "
+    + DISTINCT_LINES_CTE
+    + "SELECT source_file, line_no, year, hhdnum, "
+    + FIELDS
+    + " FROM dlines"
+)
