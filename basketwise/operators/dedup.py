@@ -84,19 +84,46 @@ def adjacent_conflicts(df: DataFrame, group: str, flag: str, order: Sequence[str
 
     Rows are sorted by ``group`` then ``order`` then every other column
     (ascending, nulls last).  Only neighbours count: flags 0, 0, 1 keep the
-    last two rows, 0, null, 1 keep none.  Neighbours of a global sort with
-    the same group value are exactly the neighbours within that group, so
-    the window is partitioned by ``group`` and runs in parallel."""
-    sort_cols = complete_order(df, [group], order)
-    w = Window.partitionBy(group).orderBy(*ordered(sort_cols))
-    f = F.col(flag)
-    prev_f = F.lag(flag).over(w)
-    next_f = F.lead(flag).over(w)
-    marked = df.where(F.col(group).isNotNull()).withColumns({"__prev": prev_f, "__next": next_f})
-    keep = (F.col("__prev").isNotNull() & f.isNotNull() & (F.col("__prev") != f)) | (
-        F.col("__next").isNotNull() & f.isNotNull() & (F.col("__next") != f)
+    last two rows, 0, null, 1 keep none.  Neighbours of the global sort with
+    the same group value are exactly the neighbours within that group.
+
+    One group value may hold a large share of all rows (a blank description
+    does), so no window is partitioned by ``group`` alone.  The rows of a
+    group are cut into blocks by the first ``order`` column: neighbours
+    inside a block come from a window over ``(group, block)``, and the two
+    edges of each block are matched with the adjacent blocks' edges in a
+    window over one row per block.  Row-level work is spread over all
+    ``(group, block)`` keys; only the per-block edge table is windowed by
+    ``group``."""
+    block = order[0]
+    inner = complete_order(df, [group, block], order[1:])
+    rows = df.where(F.col(group).isNotNull())
+    w = Window.partitionBy(group, block).orderBy(*ordered(inner))
+    rows = rows.withColumns(
+        {
+            "__prev": F.lag(flag).over(w),
+            "__next": F.lead(flag).over(w),
+            "__first": F.lag(F.lit(1)).over(w).isNull(),
+            "__last": F.lead(F.lit(1)).over(w).isNull(),
+        }
+    )
+    edges = rows.groupBy(F.col(group).alias("__g"), F.col(block).alias("__b")).agg(
+        F.max(F.when(F.col("__first"), F.col(flag))).alias("__head"),
+        F.max(F.when(F.col("__last"), F.col(flag))).alias("__tail"),
     )
-    return marked.where(keep).drop("__prev", "__next")
+    wb = Window.partitionBy("__g").orderBy(F.col("__b").asc_nulls_last())
+    edges = edges.select(
+        "__g",
+        "__b",
+        F.lag("__tail").over(wb).alias("__before"),
+        F.lead("__head").over(wb).alias("__after"),
+    )
+    joined = rows.join(edges, F.col(group).eqNullSafe(F.col("__g")) & F.col(block).eqNullSafe(F.col("__b")), "inner")
+    prev_f = F.when(F.col("__first"), F.col("__before")).otherwise(F.col("__prev"))
+    next_f = F.when(F.col("__last"), F.col("__after")).otherwise(F.col("__next"))
+    f = F.col(flag)
+    keep = (prev_f.isNotNull() & f.isNotNull() & (prev_f != f)) | (next_f.isNotNull() & f.isNotNull() & (next_f != f))
+    return joined.where(keep).select(*df.columns)
 
 
 def group_conflicts(df: DataFrame, group: str, flag: str, low=0, high=1) -> DataFrame:
