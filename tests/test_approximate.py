@@ -1,0 +1,42 @@
+"""The approximate reach and quantile reports stay within their stated
+error against exact brute-force answers computed here."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import functions as F
+
+from basketwise.plans import spend
+from basketwise.plans.common import linked_lines
+from basketwise.sources.tables import PanelTables
+
+
+def test_households_per_product_within_tolerance(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    approx = {r.prodcode: r.households for r in spend.approx_households_per_product(spark, data_dir).collect()}
+    lines = linked_lines(PanelTables(spark, data_dir), ("prodcode",)).where(F.col("prodcode").isNotNull())
+    exact = {r.prodcode: r.n for r in lines.groupBy("prodcode").agg(F.count_distinct("hhdnum").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[p] - n) / n for p, n in exact.items()]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_spend_quantiles_within_rank_tolerance(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    got = {r.market: r for r in spend.approx_spend_quantiles_by_market(spark, data_dir).collect()}
+    lines = linked_lines(PanelTables(spark, data_dir), ("market", "amtspent")).where(F.col("amtspent").isNotNull())
+    values: dict = {}
+    for r in lines.select("market", "amtspent").collect():
+        values.setdefault(r.market, []).append(r.amtspent)
+    assert set(got) == set(values)
+    for market, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[market].lines == n
+        for q, v in ((0.5, got[market].p50), (0.9, got[market].p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (market, q, v)
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
