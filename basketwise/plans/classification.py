@@ -299,6 +299,11 @@ class Inputs:
             self._curated = curated_products_of(self.bought, t.excluded_products, t.excluded_shops, exclusions_small(t))
         return self._curated
 
+    def use_bought(self, bought: DataFrame) -> None:
+        """Continue the chain from a stored copy of the bought products."""
+        self._bought = bought
+        self._curated = None
+
     def listings_with_rules(self) -> tuple[DataFrame, DataFrame]:
         t = self.t
         listings = scored_listings(latest_scores(t.npm_scores), t.product_master, master_small(t)).where(
@@ -326,6 +331,10 @@ def run_hfss_audit(spark: SparkSession, inputs: Inputs, out_path: str) -> AuditR
     Writes the conflict review CSV, stores the curated table, writes the
     audit CSV and the brand flag share, and returns the stored results."""
     t = inputs.t
+    # The bought products feed both the conflict review and the curation:
+    # store them once so the purchases and the catalogue are read once.
+    inputs.bought.write.mode("errorifexists").parquet(f"{out_path}/bought")
+    inputs.use_bought(spark.read.parquet(f"{out_path}/bought"))
     conflicts_csv = f"{out_path}/flag_conflicts_csv"
     write_text_file(_ordered_lines(flag_conflicts_of(inputs.bought), CONFLICT_ORDER), conflicts_csv)
     inputs.curated.write.mode("errorifexists").parquet(f"{out_path}/curated")
