@@ -1,5 +1,5 @@
-"""Membership and key expressions with the missing-value rules of the panel
-scripts: membership tests never return null, exclusion keeps missing values."""
+"""Membership and key expressions with explicit missing-value rules:
+membership tests never return null, exclusion keeps missing values."""
 
 from __future__ import annotations
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A trailing run of bracketed groups, each holding only letters, marks,
 # digits, underscores, white space or dots, with optional white space before
-# each group; "(?U)" makes the classes Unicode-aware, as in the panel's own
-# description files ("Crème" counts as letters).  The run must reach the
+# each group; "(?U)" makes the classes Unicode-aware, so accented
+# descriptions are handled ("Crème" counts as letters).  The run must reach the
 # very end of the text ("\z"; "$" would also stop before a final newline).
 PACK_SIZE_PATTERN = r"(?U)(\s*\([\p{L}\p{M}\p{Nd}_\s.]+\))+\z"
 

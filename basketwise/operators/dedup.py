@@ -1,7 +1,7 @@
 """Top-1 per key, first-row deduplication, duplicate groups and neighbour
 conflicts.
 
-Row order carries meaning in the panel scripts ("the first row wins").
+Several results keep "the first row" of a group.
 Spark keeps no row order, so every operator here takes an explicit order and
 completes it with the remaining columns, which makes results deterministic
 and independent of partitioning.

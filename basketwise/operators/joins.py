@@ -1,4 +1,4 @@
-"""Joins with the panel scripts' key rules.
+"""Joins with the panel data's key rules.
 
 * Missing keys match each other (``eqNullSafe``), which still plans as a
   hash or sort-merge equi-join.

@@ -169,8 +169,8 @@ def curated_products_of(
     the relevant shops, after the first review's exclusions.
 
     The first row by prodcode (then the other columns) is kept.  Blank and
-    missing descriptions collapse to one row per category and flag, as in
-    the review; ``keep_undescribed`` keys those rows by product instead."""
+    missing descriptions collapse to one row per category and flag;
+    ``keep_undescribed`` keys those rows by product instead."""
     kept = without_products(bought, excluded_products, 1, small_exclusions)
     kept = without_shops(kept, excluded_shops, small_exclusions)
     kept = kept.select(*CURATED_COLUMNS)

@@ -1,6 +1,6 @@
 """Writers: Parquet stages and CSV export.
 
-CSV output follows the panel's export conventions: a header line, a missing
+CSV output follows one export convention: a header line, a missing
 value written as ``NA``, an empty text written as nothing, a field holding a
 comma, double quote or line break wrapped in double quotes with inner quotes
 doubled, and nothing trimmed.  The lines are built with column expressions
