@@ -3,8 +3,9 @@
 ``PanelTables`` reads each table once per instance from ``<root>/<name>.parquet``
 (or a folder of that name) and hands out the same lazy DataFrame, so that
 Catalyst prunes columns and pushes filters into each scan.  It also answers
-"is this table small enough to broadcast?" with a bounded count, remembered
-per table, so every explicit broadcast in the jobs rests on a measured size.
+"is this table small enough to broadcast?" from the files' size and then a
+bounded count, remembered per table, so every explicit broadcast in the
+jobs rests on a measured size.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ EXCLUDED_PRODUCTS = "excluded_products"
 EXCLUDED_SHOPS = "excluded_shops"
 
 
+# Stored (compressed) size above which a table is never broadcast
+# explicitly, whatever its row count.
+MAX_BROADCAST_FILE_BYTES = 256 * 1024 * 1024
+
+
 class PanelTables:
     """Lazy, memoised readers for the tables under one root folder."""
 
@@ -46,14 +52,24 @@ class PanelTables:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
-    def at_most(self, name: str, max_rows: int) -> bool:
+    def size_in_bytes(self, name: str) -> int:
+        """Spark's size estimate of the stored table, from file metadata
+        only (no scan)."""
+        stats = self.table(name)._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+
+    def at_most(self, name: str, max_rows: int, max_bytes: int = MAX_BROADCAST_FILE_BYTES) -> bool:
         """True when the stored table has no more than ``max_rows`` rows.
 
-        Reads at most ``max_rows + 1`` rows, so the check stays cheap however
-        large the table is."""
+        Tables whose files exceed ``max_bytes`` are not small, which needs no
+        scan at all; only a table that is small on disk is counted, and then
+        at most ``max_rows + 1`` of its rows are read."""
         key = (name, max_rows)
         if key not in self._bounded:
-            self._bounded[key] = self.table(name).limit(max_rows + 1).count() <= max_rows
+            small = self.size_in_bytes(name) <= max_bytes
+            if small:
+                small = self.table(name).limit(max_rows + 1).count() <= max_rows
+            self._bounded[key] = small
         return self._bounded[key]
 
     # Shorthands for the tables the jobs read.
