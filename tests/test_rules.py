@@ -158,3 +158,20 @@ def test_keep_first_is_idempotent_and_takes_smallest(spark):
     assert got == {(1, "", 10), (1, None, 20), (0, "", 40)}
     twice = distinct_keep_first(once, ["category", "hfss", "d"], ["prodcode"])
     assert set(once.collect()) == set(twice.collect())
+
+
+def test_number_forms(spark):
+    # Made-up lines with malformed numbers in the quantity and code fields.
+    cases = [
+        ("1.0", "1e3", None, None),
+        ("+12", "-.5", 12, -0.5),
+        ("\t12", "5.", None, 5.0),
+        ("1 2", "NaN", None, None),
+        ("-", "1.2.3", None, None),
+        ("0x1", "2d", None, None),
+        ("00042", ".25", 42, 0.25),
+    ]
+    rows = [("p_2023.txt", i, _record(purchnum=a, amtspent=b)) for i, (a, b, _, _) in enumerate(cases)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, record string")
+    got = {r.line_no: (r.purchnum, r.amtspent) for r in parse_purchase_lines(lines).collect()}
+    assert got == {i: (c, d) for i, (_, _, c, d) in enumerate(cases)}
