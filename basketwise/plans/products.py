@@ -183,12 +183,14 @@ def unscored_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame
     """Purchased products with no score row at all, with their reach."""
     t = PanelTables(spark, data_dir)
     lines = linked_lines(t, ("prodcode",)).where(F.col("prodcode").isNotNull())
-    scored = t.npm_scores.select(F.col("product").alias("prodcode")).distinct()
-    unscored = lines.join(broadcast_if(scored, scores_small(t)), "prodcode", "left_anti")
-    return unscored.groupBy("prodcode").agg(
+    # Product grain before the anti join: a product on a tenth of all lines
+    # is one row there.
+    per_product = lines.groupBy("prodcode").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_distinct("hhdnum").cast("bigint").alias("households"),
     )
+    scored = t.npm_scores.select(F.col("product").alias("prodcode")).distinct()
+    return per_product.join(broadcast_if(scored, scores_small(t)), "prodcode", "left_anti")
 
 
 def score_coverage_by_market(spark: SparkSession, data_dir: str) -> DataFrame:

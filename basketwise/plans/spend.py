@@ -277,14 +277,19 @@ def new_products_2023(spark: SparkSession, data_dir: str, year: int = 2023, prev
     t = PanelTables(spark, data_dir)
     lines = linked_lines(t, ("prodcode", "weeknum")).where(F.col("prodcode").isNotNull())
     before = lines.where(F.col("year") == previous).select(F.col("prodcode").alias("__old")).distinct()
-    current = lines.where(F.col("year") == year)
-    fresh = current.join(before, F.col("prodcode") == F.col("__old"), "left_anti")
-    agg = fresh.groupBy("prodcode").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("hhdnum").cast("bigint").alias("households"),
-        F.min("weeknum").alias("first_week"),
+    # Reduce the year's lines to product grain first, so the anti join sees
+    # one row per product however many lines a popular product has.
+    agg = (
+        lines.where(F.col("year") == year)
+        .groupBy("prodcode")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.count_distinct("hhdnum").cast("bigint").alias("households"),
+            F.min("weeknum").alias("first_week"),
+        )
     )
-    return with_flag(agg, t).select("prodcode", "lines", "households", "first_week", F.col("flag").alias("hfss"))
+    fresh = agg.join(before, F.col("prodcode") == F.col("__old"), "left_anti")
+    return with_flag(fresh, t).select("prodcode", "lines", "households", "first_week", F.col("flag").alias("hfss"))
 
 
 def approx_households_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
