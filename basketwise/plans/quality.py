@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.operators.joins import broadcast_if
-from basketwise.plans.common import distinct_lines, new_output_path, panel_small
-from basketwise.sources.fixed_width import PARSED_COLUMNS, RECORD_LENGTH, parse_fixed_width, record_text, year_from_file_name
+from basketwise.plans.common import new_output_path, panel_small
+from basketwise.sources.fixed_width import (
+    PARSED_COLUMNS,
+    RECORD_LENGTH,
+    parse_fixed_width,
+    parse_purchase_lines,
+    record_text,
+    year_from_file_name,
+)
 from basketwise.sources.tables import PanelTables
 
 # Quarantine reasons, in the order they are tested; a line gets the first.
@@ -75,39 +82,58 @@ def delivery_copies(lines: DataFrame) -> DataFrame:
 
 
 def late_lines_of(lines: DataFrame) -> DataFrame:
-    """Distinct lines whose purchase date lies outside their file's year."""
-    parsed = distinct_lines(lines, ("purchdate", "hhdnum", "prodcode"))
-    return parsed.where(F.col("purchdate").isNotNull() & (F.year("purchdate") != F.col("year"))).select(
+    """Distinct lines whose purchase date lies outside their file's year.
+
+    Being late is a property of the line's text, and copies of a position
+    carry the same text, so lines are filtered first and only the few late
+    ones are deduplicated."""
+    parsed = parse_purchase_lines(lines, ("purchdate", "hhdnum", "prodcode"))
+    late = parsed.where(F.col("purchdate").isNotNull() & (F.year("purchdate") != F.col("year")))
+    return late.dropDuplicates(["source_file", "line_no"]).select(
         "source_file", "line_no", "year", "purchdate", "hhdnum", "prodcode"
     )
 
 
 def file_quality_of(lines: DataFrame, panel: DataFrame, small_panel: bool = True) -> DataFrame:
     """Per delivered file: stored rows, distinct lines, redeliveries, lines
-    per quarantine reason, late lines and orphan lines."""
-    positions = delivery_copies(lines)
-    tagged = with_reason(positions, keep=("copies",)).withColumn("year", year_from_file_name("source_file"))
+    per quarantine reason, late lines and orphan lines.
+
+    Each stored line is reduced to a few typed columns (reason, household,
+    late) before positions are grouped, so the shuffle never carries the raw
+    records."""
+    tagged = with_reason(lines).withColumn("year", year_from_file_name("source_file"))
+    late = F.coalesce(F.col("purchdate").isNotNull() & (F.year("purchdate") != F.col("year")), F.lit(False))
+    positions = (
+        tagged.select("source_file", "line_no", "year", "reason", "hhdnum", late.alias("late"))
+        .groupBy("source_file", "line_no")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.first("year").alias("year"),
+            F.first("reason").alias("reason"),
+            F.first("hhdnum").alias("hhdnum"),
+            F.first("late").alias("late"),
+        )
+    )
     keys = (
         panel.select(F.col("panel_year").alias("__py"), F.col("panel_id").alias("__pid"))
         .distinct()
         .withColumn("__in_panel", F.lit(True))
     )
-    tagged = tagged.join(
+    positions = positions.join(
         broadcast_if(keys, small_panel),
         (F.col("year") == F.col("__py")) & F.col("hhdnum").eqNullSafe(F.col("__pid")),
         "left",
     )
-    late = F.col("purchdate").isNotNull() & (F.year("purchdate") != F.col("year"))
     aggs = [
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("lines"),
     ]
     aggs += [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
     aggs += [
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
+        F.count_if(F.col("late")).alias("late"),
         F.count_if(F.col("__in_panel").isNull()).alias("orphan"),
     ]
-    out = tagged.groupBy("source_file").agg(*aggs)
+    out = positions.groupBy("source_file").agg(*aggs)
     return out.select(
         "source_file",
         F.col("n_rows").cast("bigint"),
@@ -124,8 +150,6 @@ def file_quality_of(lines: DataFrame, panel: DataFrame, small_panel: bool = True
 
 def parse_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered purchase line sliced into typed fields."""
-    from basketwise.sources.fixed_width import parse_purchase_lines
-
     return parse_purchase_lines(PanelTables(spark, data_dir).purchase_lines)
 
 
