@@ -24,6 +24,7 @@ from basketwise.plans.common import (
     scores_small,
 )
 from basketwise.plans.linkage import linked_purchases
+from basketwise.sources.fixed_width import parse_purchase_lines
 from basketwise.sources.tables import PanelTables
 
 CODE_COLUMNS = ("area", "market", "mktsector", "submkt", "extended")
@@ -106,9 +107,43 @@ def master_conflicts_of(master: DataFrame) -> DataFrame:
 
 def unknown_codes_of(lines: DataFrame, codes: DataFrame, small_lookups: bool = True) -> DataFrame:
     """Per hierarchy level, the codes on distinct lines unknown to the
-    lookups, with the number of lines carrying each."""
-    parsed = distinct_lines(lines, CODE_COLUMNS)
-    stacked = parsed.select(
+    lookups, with the number of lines carrying each.
+
+    With small lookups, each code is checked against its level's broadcast
+    lookup on the unshuffled lines, and only lines carrying an unknown code
+    (a small share) are deduplicated and counted."""
+    parsed = parse_purchase_lines(lines, CODE_COLUMNS)
+    if small_lookups:
+        flags = {}
+        for column, level, _ in HIERARCHY_LEVELS:
+            known = codes.where(F.col("code_level") == level).select(F.col("code").alias(f"__k_{column}")).distinct()
+            known = known.withColumn(f"__in_{column}", F.lit(True))
+            parsed = parsed.join(F.broadcast(known), F.col(column) == F.col(f"__k_{column}"), "left")
+            flags[column] = F.col(column).isNotNull() & F.col(f"__in_{column}").isNull()
+        unknown = parsed.withColumns({f"__u_{c}": f for c, f in flags.items()})
+        any_unknown = None
+        for c in flags:
+            any_unknown = F.col(f"__u_{c}") if any_unknown is None else any_unknown | F.col(f"__u_{c}")
+        candidates = unknown.where(any_unknown).dropDuplicates(["source_file", "line_no"])
+        stacked = candidates.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(level).alias("code_level"),
+                            F.when(F.col(f"__u_{column}"), F.col(column)).alias("code"),
+                        )
+                        for column, level, _ in HIERARCHY_LEVELS
+                    ]
+                )
+            ).alias("__c")
+        ).select("__c.code_level", "__c.code")
+        per_code = stacked.where(F.col("code").isNotNull()).groupBy("code_level", "code").agg(
+            F.count(F.lit(1)).alias("lines")
+        )
+        return per_code.select("code_level", F.col("code").cast("bigint"), F.col("lines").cast("bigint"))
+    distinct = parsed.dropDuplicates(["source_file", "line_no"])
+    stacked = distinct.select(
         F.explode(
             F.array(
                 *[
@@ -122,7 +157,7 @@ def unknown_codes_of(lines: DataFrame, codes: DataFrame, small_lookups: bool = T
         F.count(F.lit(1)).alias("lines")
     )
     known = codes.select("code_level", "code").distinct()
-    return per_code.join(broadcast_if(known, small_lookups), ["code_level", "code"], "left_anti").select(
+    return per_code.join(known, ["code_level", "code"], "left_anti").select(
         "code_level", F.col("code").cast("bigint"), F.col("lines").cast("bigint")
     )
 

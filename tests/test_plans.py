@@ -67,3 +67,13 @@ def test_neighbour_conflicts_not_windowed_by_description_alone(spark, data_root)
     # Window nodes print "Window [functions], [partition keys], [order]".
     assert re.search(r"\], \[prod_desc_no_size#\d+, prodcode#\d+L?\], \[", plan)
     assert not re.search(r"\], \[prod_desc_no_size#\d+\], \[", plan)
+
+
+def test_unknown_codes_same_with_and_without_broadcast(spark, data_root):
+    from basketwise.sources.tables import PanelTables
+
+    t = PanelTables(spark, f"{data_root}/odd")
+    a = products.unknown_codes_of(t.purchase_lines, t.hierarchy_codes, small_lookups=True)
+    b = products.unknown_codes_of(t.purchase_lines, t.hierarchy_codes, small_lookups=False)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.count() > 0
