@@ -70,12 +70,14 @@ def linked_lines(t: PanelTables, fields: tuple[str, ...]) -> DataFrame:
     The panel is a small fixed table: a broadcast semi-join keeps the lines
     where they are, and only the deduplication shuffles them."""
     needed = tuple(dict.fromkeys(("hhdnum",) + tuple(fields)))
-    parsed = parse_purchase_lines(t.purchase_lines, needed)
     keys = broadcast_if(panel_keys(t.panel_households), panel_small(t))
-    linked = parsed.join(
-        keys, (F.col("year") == F.col("__pyear")) & (F.col("hhdnum") == F.col("__pid")), "left_semi"
-    )
-    return linked.dropDuplicates(["source_file", "line_no"])
+    condition = (F.col("year") == F.col("__pyear")) & (F.col("hhdnum") == F.col("__pid"))
+    if t.parsed_lines_path:
+        # Stored parsed lines are unique per position: no parse, no dedup shuffle.
+        stored = t.spark.read.parquet(t.parsed_lines_path).select("source_file", "line_no", "year", *needed)
+        return stored.join(keys, condition, "left_semi")
+    parsed = parse_purchase_lines(t.purchase_lines, needed)
+    return parsed.join(keys, condition, "left_semi").dropDuplicates(["source_file", "line_no"])
 
 
 def latest_scores(npm_scores: DataFrame) -> DataFrame:

@@ -35,9 +35,14 @@ MAX_BROADCAST_FILE_BYTES = 256 * 1024 * 1024
 class PanelTables:
     """Lazy, memoised readers for the tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parsed_lines: str | None = None):
+        """``parsed_lines`` optionally names a stored table of parsed lines
+        that is already unique per (source_file, line_no), such as the one
+        the incremental loader keeps; reports then start from it instead of
+        parsing and deduplicating the raw lines again."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parsed_lines_path = parsed_lines
         self._frames: dict[str, DataFrame] = {}
         self._bounded: dict[tuple[str, int], bool] = {}
 

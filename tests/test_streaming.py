@@ -107,3 +107,18 @@ def test_master_folder_aligns_columns_by_name(spark, scratch_dir):
     got = read_master_folder(spark, folder, ["product", "brand", "low_sugar"], file_column="path")
     rows = sorted((r.product, r.brand, r.low_sugar, r.path.rsplit("/", 1)[-1]) for r in got.collect())
     assert rows == [("1", "Acme", "Y", "m1.csv"), ("2", None, "", "m1.csv"), ("3", "Oat, Co", None, "m2.csv")]
+
+
+def test_reports_from_loaded_table_equal_reports_from_raw_lines(spark, data_root, scratch_dir):
+    from basketwise.plans.common import linked_lines
+    from basketwise.sources.tables import PanelTables
+
+    data_dir = f"{data_root}/odd"
+    raw = PanelTables(spark, data_dir)
+    loaded = parse_purchase_lines(raw.purchase_lines).dropDuplicates(["source_file", "line_no"])
+    loaded.write.partitionBy("source_file").parquet(f"{scratch_dir}/parsed")
+    stored = PanelTables(spark, data_dir, parsed_lines=f"{scratch_dir}/parsed")
+    fields = ("prodcode", "amtspent", "weeknum")
+    a = linked_lines(raw, fields)
+    b = linked_lines(stored, fields).select(*a.columns)
+    assert _bag(a.collect()) == _bag(b.collect())
