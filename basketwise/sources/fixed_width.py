@@ -104,22 +104,14 @@ def field_sql(spec: FieldSpec) -> str:
     Numbers and dates are cast only when the trimmed slice has the right
     form (an integer is an optional sign and digits, a decimal is a plain
     number such as '2.50', '1.' or '.5'), which already excludes '' and 'NA';
-    malformed text gives null without raising inside the cast.  Keeping each expression this
-    small keeps the whole projection inside one compiled, JIT-friendly
-    code-generated method."""
+    malformed text gives null without raising inside the cast, which would
+    be far slower.  Each expression is kept small, as all fields compile
+    into one generated method."""
     value = _slice_sql(spec)
     if spec.kind in ("bigint", "int"):
-        # try_cast accepts exactly an optional sign and digits, apart from
-        # surrounding white space, which the first and last characters rule out.
-        first, last = f"substring({value}, 1, 1)", f"right({value}, 1)"
-        form = f"({first} BETWEEN '0' AND '9' OR {first} IN ('+', '-')) AND {last} BETWEEN '0' AND '9'"
-        return f"CASE WHEN {form} THEN try_cast({value} AS {spec.kind.upper()}) END"
+        return f"CASE WHEN {value} RLIKE {_sql_quote(INTEGER_TEXT)} THEN try_cast({value} AS {spec.kind.upper()}) END"
     if spec.kind == "double":
-        # Over the characters 0-9 . + - the double parser accepts exactly a
-        # plain decimal number; other characters (exponents, NaN, suffixes)
-        # are ruled out first.
-        form = f"translate({value}, '0123456789.+-', '') = ''"
-        return f"CASE WHEN {form} THEN try_cast({value} AS DOUBLE) END"
+        return f"CASE WHEN {value} RLIKE {_sql_quote(DECIMAL_TEXT)} THEN try_cast({value} AS DOUBLE) END"
     if spec.kind == "date":
         return f"CASE WHEN {value} RLIKE {_sql_quote(DATE_TEXT)} THEN try_to_date({value}, 'yyyy-MM-dd') END"
     if spec.kind == "string":
