@@ -54,30 +54,37 @@ def distinct_lines(lines: DataFrame, fields: tuple[str, ...] | None = None) -> D
     return parse_purchase_lines(lines, fields).dropDuplicates(["source_file", "line_no"])
 
 
-def panel_keys(panel: DataFrame) -> DataFrame:
-    """Distinct (panel_year, panel_id) of the panel, non-null ids only."""
-    return (
-        panel.where(F.col("panel_id").isNotNull())
-        .select(F.col("panel_year").alias("__pyear"), F.col("panel_id").alias("__pid"))
-        .distinct()
-    )
-
-
-def linked_lines(t: PanelTables, fields: tuple[str, ...]) -> DataFrame:
-    """Purchase lines of panel households: one row per delivered position
-    whose non-null hhdnum is a panel_id of that year's panel.
-
-    The panel is a small fixed table: a broadcast semi-join keeps the lines
-    where they are, and only the deduplication shuffles them."""
+def panel_keys(panel: DataFrame, keep_null_ids: bool = False) -> DataFrame:
+    """Distinct (panel_year, panel_id) of the panel; non-null ids only
+    unless ``keep_null_ids``."""
+    if not keep_null_ids:
+        panel = panel.where(F.col("panel_id").isNotNull())
+    return panel.select(F.col("panel_year").alias("__pyear"), F.col("panel_id").alias("__pid")).distinct()
+
+
+def linked_lines(
+    t: PanelTables, fields: tuple[str, ...], distinct_positions: bool = True, null_matches_null: bool = False
+) -> DataFrame:
+    """Purchase lines of panel households: lines whose hhdnum is a panel_id
+    of that year's panel (a null hhdnum matches a null panel_id only with
+    ``null_matches_null``).
+
+    With ``distinct_positions`` (the default) there is one row per
+    delivered position.  Reports that only need distinct values (distinct
+    products, pairs or buyers) pass False: repeated lines cannot change
+    their result, and skipping the deduplication saves a shuffle of every
+    line.  The panel is a small fixed table: a broadcast semi-join keeps the
+    lines where they are."""
     needed = tuple(dict.fromkeys(("hhdnum",) + tuple(fields)))
-    keys = broadcast_if(panel_keys(t.panel_households), panel_small(t))
-    condition = (F.col("year") == F.col("__pyear")) & (F.col("hhdnum") == F.col("__pid"))
+    keys = broadcast_if(panel_keys(t.panel_households, null_matches_null), panel_small(t))
+    hh = F.col("hhdnum").eqNullSafe(F.col("__pid")) if null_matches_null else F.col("hhdnum") == F.col("__pid")
+    condition = (F.col("year") == F.col("__pyear")) & hh
     if t.parsed_lines_path:
         # Stored parsed lines are unique per position: no parse, no dedup shuffle.
         stored = t.spark.read.parquet(t.parsed_lines_path).select("source_file", "line_no", "year", *needed)
         return stored.join(keys, condition, "left_semi")
-    parsed = parse_purchase_lines(t.purchase_lines, needed)
-    return parsed.join(keys, condition, "left_semi").dropDuplicates(["source_file", "line_no"])
+    linked = parse_purchase_lines(t.purchase_lines, needed).join(keys, condition, "left_semi")
+    return linked.dropDuplicates(["source_file", "line_no"]) if distinct_positions else linked
 
 
 def latest_scores(npm_scores: DataFrame) -> DataFrame:

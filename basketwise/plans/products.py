@@ -174,7 +174,9 @@ def product_score_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchased and scored products with latest score and decoded
     hierarchy, stored as a table and read back."""
     t = PanelTables(spark, data_dir)
-    linked = linked_purchases(t.purchase_lines, t.panel_households, panel_small(t))
+    # Only distinct hierarchies are needed: lines of linked households,
+    # null household matching a null panel id, without per-line dedup.
+    linked = linked_lines(t, ("prodcode",) + CODE_COLUMNS, distinct_positions=False, null_matches_null=True)
     lookup = score_lookup_of(linked, t.npm_scores, t.hierarchy_codes, lookups_small(t))
     path = new_output_path(spark, "product_score_lookup")
     lookup.write.mode("errorifexists").parquet(path)
@@ -231,7 +233,7 @@ def unscored_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame
 def score_coverage_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of purchased product codes per market that have a current score."""
     t = PanelTables(spark, data_dir)
-    lines = linked_lines(t, ("prodcode", "market"))
+    lines = linked_lines(t, ("prodcode", "market"), distinct_positions=False)
     pairs = lines.select("market", "prodcode").distinct()
     scored = latest_scores(t.npm_scores).select(F.col("product").alias("__sp"), F.lit(True).alias("__scored"))
     marked = pairs.join(broadcast_if(scored, scores_small(t)), F.col("prodcode") == F.col("__sp"), "left")

@@ -166,7 +166,12 @@ def market_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     t = PanelTables(spark, data_dir)
     weights = household_weights(t.panel_households)
     year_totals = weights.groupBy(F.col("__wy").alias("__ty")).agg(F.sum("__w").alias("__total"))
-    buyers = linked_lines(t, ("market",)).where(F.col("market").isNotNull()).select("year", "market", "hhdnum").distinct()
+    buyers = (
+        linked_lines(t, ("market",), distinct_positions=False)
+        .where(F.col("market").isNotNull())
+        .select("year", "market", "hhdnum")
+        .distinct()
+    )
     small = panel_small(t)
     with_w = buyers.join(
         broadcast_if(weights, small), (F.col("year") == F.col("__wy")) & (F.col("hhdnum") == F.col("__wid")), "left"
@@ -296,7 +301,8 @@ def approx_households_per_product(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate distinct buying households per product (HyperLogLog++),
     one aggregation with map-side sketches instead of a distinct shuffle."""
     t = PanelTables(spark, data_dir)
-    lines = linked_lines(t, ("prodcode",)).where(F.col("prodcode").isNotNull())
+    # A repeated line adds no new household, so lines are not deduplicated.
+    lines = linked_lines(t, ("prodcode",), distinct_positions=False).where(F.col("prodcode").isNotNull())
     return lines.groupBy("prodcode").agg(
         F.approx_count_distinct("hhdnum", REACH_RSD).cast("bigint").alias("households")
     )
