@@ -57,21 +57,28 @@ class ValidationRun(NamedTuple):
 
 
 def run_validation(spark: SparkSession, lines: DataFrame, out_path: str) -> ValidationRun:
-    """Store quarantined lines under ``out_path``/quarantine and the valid
-    lines as parsed rows under ``out_path``/valid, both in one pass."""
+    """Store the valid lines as parsed rows and the quarantined lines with
+    their reason, in one pass over the lines.
+
+    Both go to one table under ``out_path``, partitioned by ``outcome``
+    ('valid' or 'quarantine'); the raw record is kept for quarantined lines
+    only.  Each outcome is then read back as its own table."""
     parsed = parse_fixed_width(
         lines.withColumn("year", year_from_file_name("source_file")),
         keep=("source_file", "line_no", "year", "record"),
     ).withColumn("reason", quarantine_reason())
-    # One scan feeds both outputs: the tagged rows are stored once.
-    tagged_path = f"{out_path}/_tagged"
-    parsed.write.mode("errorifexists").parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
-    tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "record").write.parquet(
-        f"{out_path}/quarantine"
+    bad = F.col("reason").isNotNull()
+    tagged = parsed.withColumns(
+        {
+            "record": F.when(bad, F.col("record")),
+            "outcome": F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")),
+        }
     )
-    tagged.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.parquet(f"{out_path}/valid")
-    return ValidationRun(spark.read.parquet(f"{out_path}/valid"), spark.read.parquet(f"{out_path}/quarantine"))
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
+    stored = spark.read.schema(tagged.schema).parquet(out_path)
+    valid = stored.where(F.col("outcome") == "valid").select(*PARSED_COLUMNS)
+    quarantine = stored.where(F.col("outcome") == "quarantine").select("source_file", "line_no", "reason", "record")
+    return ValidationRun(valid, quarantine)
 
 
 def delivery_copies(lines: DataFrame) -> DataFrame:
