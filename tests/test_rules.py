@@ -175,3 +175,49 @@ def test_number_forms(spark):
     lines = spark.createDataFrame(rows, "source_file string, line_no bigint, record string")
     got = {r.line_no: (r.purchnum, r.amtspent) for r in parse_purchase_lines(lines).collect()}
     assert got == {i: (c, d) for i, (_, _, c, d) in enumerate(cases)}
+
+
+def test_helper_operators(spark):
+    from basketwise.functions.sets import concat_key, recode_values
+    from basketwise.operators.joins import membership_flag
+    from basketwise.operators.summaries import frequency_table
+
+    df = spark.createDataFrame(
+        [("A", "x", 1), (None, "y", 2), ("A", None, None), ("Chocolate Confectionery", "z", 4)],
+        "a string, b string, n bigint",
+    )
+    keys = [r.k for r in df.select(concat_key("a", "b", "n").alias("k")).collect()]
+    assert keys == ["A x 1", "NA y 2", "A NA NA", "Chocolate Confectionery z 4"]
+    recoded = [r.c for r in df.select(recode_values("a", ["Chocolate Confectionery"], "Confectionery").alias("c")).collect()]
+    assert recoded == ["A", None, "A", "Confectionery"]
+    freq = {r.a: r.n for r in frequency_table(df, "a").collect()}
+    assert freq == {"A": 2, "Chocolate Confectionery": 1}
+    other = spark.createDataFrame([(1,), (1,), (None,), (4,)], "m bigint")
+    flags = sorted((r.n, r.member) for r in membership_flag(df, "n", other, "m", "member", small=True).collect()
+                   if r.n is not None)
+    assert flags == [(1, True), (2, False), (4, True)]
+    assert membership_flag(df, "n", other, "m", "member", small=True).count() == 4
+
+
+def test_undescribed_rows_keyed_by_product_on_request(spark):
+    from basketwise.plans.classification import CURATED_COLUMNS, curated_products_of
+
+    types = {"prodcode": "bigint", "period": "int", "npm": "int", "hfss": "int"}
+    bought_cols = ["prodcode", "area", "shop_level_2", "shop_level_3", "period", "npm", "hfss", "product_desc",
+                   "manufacturer", "brand", "trading_area", "market", "sub_market", "extended", "low_sugar",
+                   "category", "vf_title", "long_desc", "prod_desc_no_size"]
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in bought_cols)
+
+    def row(code, desc):
+        values = {c: None for c in bought_cols}
+        values.update(prodcode=code, hfss=1, category="Cakes", prod_desc_no_size=desc, shop_level_3="Shop")
+        return tuple(values[c] for c in bought_cols)
+
+    bought = spark.createDataFrame([row(1, ""), row(2, ""), row(3, None), row(4, "Oat Bar"), row(5, "Oat Bar")], schema)
+    none_excluded = spark.createDataFrame([], "prodcode bigint, review_round int")
+    no_shops = spark.createDataFrame([], "shop_level_3 string")
+    collapsed = curated_products_of(bought, none_excluded, no_shops)
+    assert sorted(r.prodcode for r in collapsed.collect()) == [1, 3, 4]
+    keyed = curated_products_of(bought, none_excluded, no_shops, keep_undescribed=True)
+    assert sorted(r.prodcode for r in keyed.collect()) == [1, 2, 3, 4]
+    assert keyed.columns == list(CURATED_COLUMNS)
