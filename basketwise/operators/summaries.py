@@ -28,7 +28,7 @@ def dense_crosstab(df: DataFrame, row: str, col: str, freq: str = "freq", pct: s
     if not value_cols:
         return base.select(
             F.col(row), F.col(col), F.lit(0).cast("bigint").alias(freq), F.lit(None).cast("double").alias(pct)
-        ).limit(0)
+        ).where(F.lit(False))
     wide = wide.fillna(0, subset=value_cols)
     long = wide.unpivot([row], value_cols, "__level", freq)
     long = long.withColumn(col, F.col("__level").cast(col_type)).drop("__level")
