@@ -77,3 +77,11 @@ def test_unknown_codes_same_with_and_without_broadcast(spark, data_root):
     b = products.unknown_codes_of(t.purchase_lines, t.hierarchy_codes, small_lookups=False)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() > 0
+
+
+def test_command_line_lists_every_job():
+    from basketwise.__main__ import jobs
+
+    registry = jobs()
+    assert {"hfss_audit_run", "purchase_linkage_run", "clean_panel", "strip_pack_size"} <= set(registry)
+    assert len(registry) >= 60
