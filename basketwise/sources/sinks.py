@@ -74,12 +74,18 @@ def csv_lines(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_text_file(lines: DataFrame, path: str) -> None:
-    """Write ``(line_no, line)`` rows as one text file in line order.
-
-    ``coalesce(1)`` after the global sort concatenates the sorted
-    partitions in order, so the single writer receives the lines in order."""
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)
+def write_text_file(lines: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``(line_no, line)`` rows as text in line order.
+
+    With ``single_file`` (the default) the output is one file:
+    ``coalesce(1)`` after the global sort concatenates the sorted partitions
+    in order, so the single writer receives the lines in order.  Otherwise
+    each sorted partition is written in parallel as its own part file, and
+    the part files in name order hold the lines in order."""
+    ordered_lines = lines.orderBy("line_no").select("line")
+    if single_file:
+        ordered_lines = ordered_lines.coalesce(1)
+    ordered_lines.write.mode("errorifexists").text(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

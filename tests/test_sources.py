@@ -38,3 +38,22 @@ def test_csv_writer_quotes_and_missing(spark, scratch_dir):
     assert len(part) == 1
     with open(f"{out}/{part[0]}") as f:
         assert f.read() == "\n".join(got) + "\n"
+
+
+def test_csv_writer_in_parallel_parts_keeps_order(spark, scratch_dir):
+    df = spark.range(0, 500).selectExpr("id AS n", "concat('v', CAST(id AS STRING)) AS a").repartition(7)
+    lines = csv_lines(df, ("n",))
+    out = f"{scratch_dir}/parts"
+    # Keep the sort's partitions apart so several part files are written.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_text_file(lines, out, single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    assert len(parts) > 1
+    text = []
+    for p in parts:
+        with open(f"{out}/{p}") as f:
+            text.extend(f.read().splitlines())
+    assert text == ["n,a"] + [f"{i},v{i}" for i in range(500)]
