@@ -223,7 +223,8 @@ def brand_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     branded = per_product.join(broadcast_if(brands, master_small(t)), F.col("prodcode") == F.col("__bp"), "inner")
     agg = branded.groupBy("year", "brand").agg(F.sum("__ws").alias("weighted_spend"), F.sum("__hs").alias("hfss_spend"))
-    out = agg.join(F.broadcast(year_totals), F.col("year") == F.col("__ty"), "left")
+    # One row per year: adaptive execution broadcasts it from its measured size.
+    out = agg.join(year_totals, F.col("year") == F.col("__ty"), "left")
     return out.select(
         "year",
         "brand",

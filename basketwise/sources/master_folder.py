@@ -62,6 +62,7 @@ def read_master_folder(
         heads.append((path, title, header))
     head_df = spark.createDataFrame(heads, "__hpath string, __title string, __header string")
     head_df = head_df.withColumn("__hkey", _path_key(F.col("__hpath")))
+    # head_df has one row per file (its two leading lines).
     body = text.join(F.broadcast(head_df), F.col("__key") == F.col("__hkey"), "inner").where(
         ~F.col("__line").eqNullSafe(F.col("__title")) & ~F.col("__line").eqNullSafe(F.col("__header"))
     )

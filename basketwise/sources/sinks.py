@@ -53,6 +53,7 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int = 1, name: str =
         "__offset",
         F.coalesce(F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("__size")
+    # offsets has one row per sort partition.
     numbered = tagged.join(F.broadcast(offsets), "__part")
     return numbered.withColumn(name, (F.col("__offset") + F.col("__pos") + F.lit(start)).cast("bigint")).drop(
         "__id", "__part", "__pos", "__offset"

@@ -65,6 +65,7 @@ def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _commit_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+    # One row per loaded file name (file metadata, not data rows).
     new_lines = batch.join(F.broadcast(loaded_files(spark, table_path)), "source_file", "left_anti")
     parsed = parse_purchase_lines(new_lines).dropDuplicates(["source_file", "line_no"])
     staging = f"{table_path}/{STAGING}/{uuid.uuid4().hex}"
