@@ -23,6 +23,7 @@ files that were not are loaded again from the start.  The table stores
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,13 @@ def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per source file the table holds (read from its partitions)."""
-    return read_loaded(spark, table_path).select("source_file").distinct()
+    """One row per source file the table holds, from one listing of its
+    partition folders (``source_file=<name>``, escaped as Spark writes
+    them), without opening any data file."""
+    names = [
+        unquote(d[len("source_file=") :]) for d in files.list_dirs(spark, table_path) if d.startswith("source_file=")
+    ]
+    return spark.createDataFrame([(n,) for n in names], "source_file string")
 
 
 def _commit_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:

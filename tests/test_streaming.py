@@ -122,3 +122,16 @@ def test_reports_from_loaded_table_equal_reports_from_raw_lines(spark, data_root
     a = linked_lines(raw, fields)
     b = linked_lines(stored, fields).select(*a.columns)
     assert _bag(a.collect()) == _bag(b.collect())
+
+
+def test_file_names_with_escaped_characters_load_once(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    name = "p 2023:a#1%b=c.txt"
+    rows = [(name, 1, _record("1", "10")), (name, 2, _record("2", "11"))]
+    _land(spark, _lines(spark, rows), landing, "d1")
+    _land(spark, _lines(spark, rows), landing, "d2")
+    table = f"{scratch_dir}/table"
+    load_purchase_files(spark, landing, table, f"{scratch_dir}/ckpt", files_per_batch=1)
+    got = load_purchase_files(spark, landing, table, f"{scratch_dir}/ckpt2")
+    assert sorted((r.source_file, r.line_no) for r in got.collect()) == [(name, 1), (name, 2)]
