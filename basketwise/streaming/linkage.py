@@ -10,8 +10,9 @@ Parquet table.  The file sink's commit log and the query checkpoint make
 the appends exactly-once across restarts.
 
 State: one key per distinct delivered line, spread over the shuffle
-partitions; use the RocksDB state store provider (see ``session``) so it
-lives off the JVM heap.  The panel is a static side: broadcast when small,
+partitions.  The stream uses the RocksDB state store, so the state lives
+off the JVM heap and on local disk, unless the session names another
+provider; a restarted query keeps the provider recorded in its checkpoint.  The panel is a static side: broadcast when small,
 otherwise a stream-static sort-merge join.
 """
 
@@ -37,6 +38,20 @@ def linked_stream(lines: DataFrame, panel: DataFrame, small_panel: bool = True)
     return joined.select(*LINKED_COLUMNS)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_off_heap_state(spark: SparkSession) -> None:
+    """The dedup state holds one key per line ever seen, too much for the
+    default in-memory state store; use RocksDB unless the session already
+    names a provider of its own."""
+    current = spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def start_linkage_stream(
     spark: SparkSession,
     landing_path: str,
@@ -49,6 +64,7 @@ def start_linkage_stream(
 ) -> StreamingQuery:
     """Start the linkage stream; with ``available_now`` it processes what
     has landed and stops, otherwise it keeps running (every minute)."""
+    _use_off_heap_state(spark)
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
