@@ -60,9 +60,11 @@ def run_validation(spark: SparkSession, lines: DataFrame, out_path: str) -> Vali
     """Store the valid lines as parsed rows and the quarantined lines with
     their reason, in one pass over the lines.
 
-    Both go to one table under ``out_path``, partitioned by ``outcome``
-    ('valid' or 'quarantine'); the raw record is kept for quarantined lines
-    only.  Each outcome is then read back as its own table."""
+    One write, partitioned by ``outcome``: ``out_path/outcome=quarantine``
+    is the quarantine table (reason and raw record) and
+    ``out_path/outcome=valid`` the table of valid parsed lines; each folder
+    is a complete Parquet table of its own, so the lines are written once
+    instead of once per output."""
     parsed = parse_fixed_width(
         lines.withColumn("year", year_from_file_name("source_file")),
         keep=("source_file", "line_no", "year", "record"),
