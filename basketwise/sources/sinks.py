@@ -90,8 +90,9 @@ def write_text_file(lines: DataFrame, path: str, single_file: bool = True) -> No
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store a stage as Parquet, replacing an earlier copy at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Store a stage as Parquet at a new ``path``; an existing path is an
+    error rather than being replaced, so no earlier result is ever removed."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
