@@ -24,6 +24,7 @@ def _record(**fields) -> str:
 
 
 def test_fixed_width_fields(spark):
+    # Made-up lines with deliberately malformed fields, a cut line and an empty one.
     full = _record(hhdnum="002437", prodcode=" NA", weeknum="202301", pcksbought="1.", amtspent="x2",
                    barcode="00012", purchdate="2023-02-30", extended="12")
     short = _record(hhdnum="5", prodcode="770000")[:13]
