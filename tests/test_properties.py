@@ -8,6 +8,7 @@ import datetime as dt
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketwise.functions.text import strip_pack_size
 from basketwise.sources.fixed_width import PURCHASE_LAYOUT, parse_purchase_lines
@@ -88,3 +89,34 @@ def test_fixed_width_round_trip(spark, rows):
     for i, row in enumerate(rows):
         for f in FIELDS:
             assert parsed[i][f.name] == row[f.name], (f.name, row[f.name], parsed[i][f.name])
+
+
+score_rows = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=6),
+        st.one_of(st.none(), st.integers(min_value=202201, max_value=202204)),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=1)),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(score_rows, st.integers(min_value=1, max_value=9))
+def test_latest_per_key_ignores_partitioning_and_is_idempotent(spark, rows, parts):
+    from basketwise.operators.dedup import latest_per_key
+
+    data = [(p, period, flag, i + 1) for i, (p, period, flag) in enumerate(rows)]
+    df = spark.createDataFrame(data, "product bigint, period int, hfss int, file_row bigint")
+    once = latest_per_key(df, "product", "period", ("file_row",))
+    again = latest_per_key(df.repartition(parts).orderBy(F.rand(7)), "product", "period", ("file_row",))
+    twice = latest_per_key(once, "product", "period", ("file_row",))
+    want = {}
+    for p, period, flag, row in data:
+        if period is not None and (p not in want or (-period, row) < (-want[p][0], want[p][2])):
+            want[p] = (period, flag, row)
+    got = {r.product: (r.period, r.hfss, r.file_row) for r in once.collect()}
+    assert got == want
+    assert {r.product: (r.period, r.hfss, r.file_row) for r in again.collect()} == want
+    assert {r.product: (r.period, r.hfss, r.file_row) for r in twice.collect()} == want
