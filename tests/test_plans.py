@@ -12,6 +12,7 @@ from basketwise.plans import classification, products, spend
 
 JOBS = [
     products.latest_score_per_product,
+    products.product_score_lookup,
     products.unknown_hierarchy_codes,
     products.score_coverage_by_market,
     classification.classified_catalogue,
@@ -42,6 +43,8 @@ def test_no_udf_or_cross_product(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
     for word in FORBIDDEN:
         assert word not in plan, word
+    # A window without partition keys would gather all rows in one task.
+    assert "Exchange SinglePartition" not in plan
 
 
 def test_scans_are_pruned(spark, data_root):
