@@ -29,6 +29,23 @@ JOBS = [
     spend.category_weighted_spend,
     spend.top_hfss_products_by_spend,
     spend.promotion_uplift,
+    spend.weekly_hfss_share,
+    spend.hfss_promo_share,
+    spend.market_weekly_spend,
+    spend.household_hfss_share,
+    spend.household_purchase_summary,
+    spend.weekly_panel_activity,
+    spend.new_products_2023,
+    spend.approx_households_per_product,
+    spend.approx_spend_quantiles_by_market,
+    spend.shop_group_hfss_share,
+    products.decode_purchase_hierarchy,
+    products.score_flag_changes,
+    products.unscored_purchased_products,
+    classification.match_category_rules,
+    classification.shop_coverage,
+    classification.exclusion_impact,
+    classification.npm_distribution_by_category,
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
