@@ -4,8 +4,8 @@
 (or a folder of that name) and hands out the same lazy DataFrame, so that
 Catalyst prunes columns and pushes filters into each scan.  It also answers
 "is this table small enough to broadcast?" from the files' size and then a
-bounded count, remembered per table, so every explicit broadcast in the
-jobs rests on a measured size.
+bounded count, remembered per set of files for the application, so every
+explicit broadcast in the jobs rests on a measured size.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ EXCLUDED_SHOPS = "excluded_shops"
 # explicitly, whatever its row count.
 MAX_BROADCAST_FILE_BYTES = 256 * 1024 * 1024
 
+# Size checks already made in this application, keyed by the exact list of
+# files read: a table whose files change is checked again.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
 
 class PanelTables:
     """Lazy, memoised readers for the tables under one root folder."""
@@ -71,10 +75,14 @@ class PanelTables:
         at most ``max_rows + 1`` of its rows are read."""
         key = (name, max_rows)
         if key not in self._bounded:
-            small = self.size_in_bytes(name) <= max_bytes
-            if small:
-                small = self.table(name).limit(max_rows + 1).count() <= max_rows
-            self._bounded[key] = small
+            files = tuple(sorted(self.table(name).inputFiles()))
+            shared_key = (self.spark.sparkContext.applicationId, files, max_rows, max_bytes)
+            if shared_key not in _SIZE_CHECKS:
+                small = self.size_in_bytes(name) <= max_bytes
+                if small:
+                    small = self.table(name).limit(max_rows + 1).count() <= max_rows
+                _SIZE_CHECKS[shared_key] = small
+            self._bounded[key] = _SIZE_CHECKS[shared_key]
         return self._bounded[key]
 
     # Shorthands for the tables the jobs read.
