@@ -13,7 +13,8 @@ built whole:
    group is sorted, and suffixes with equal digests are the leaves below one
    deep node.  Before that, each task folds its own equal suffixes into one, so
    a passage on a third of all documents sends one row per task, not one per
-   document.
+   document.  Copies of a whole text are known from the start, and one of them
+   stands for all.
 3. The words under all deep nodes are removed from their documents.
 
 Path digests have 96 bits (64 and 32), so unequal paths practically never meet.
@@ -128,14 +129,22 @@ def seed_rows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
 def suffix_rows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     """Suffixes whose path may repeat, from rows with their repeated ``seeds``.
 
-    ``path`` and ``check`` are the path's digest.  Of suffixes that are equal
-    within a task, one row stands for all with ``n`` = 2; the words under the
-    others come as rows with ``known`` set, which need no partner.
+    ``path`` and ``check`` are the path's digest and ``span`` the words under it
+    (first word and end, 32 bits each).  Of suffixes that are equal within a
+    task, one row stands for all with ``n`` = 2; the words under the others come
+    as rows that need no partner, which have an odd ``check`` of their own.
+    ``lead_id`` tells copies of a whole text: the lead stands for all of them,
+    and the others are known to repeat throughout.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch["text"].to_pylist(), []
+            texts, found, known = batch["text"].to_pylist(), [], []
+            copied = np.array(batch["lead_id"].is_valid())
+            lead = np.array([a == b for a, b in zip(batch["lead_id"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)], bool)
+            for i in np.flatnonzero(copied & ~lead):
+                known.append((i, 0, len(texts[i].encode("utf-8", "replace").split())))
+                texts[i] = ""
             for part in text_slices(texts):
                 w = Words(texts[part], window, seed_words)
                 lists = batch["seeds"].slice(part.start, part.stop - part.start)
@@ -143,36 +152,41 @@ def suffix_rows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
                 starts = w.starts[np.isin(w.least[w.starts], seeds)]
                 document = w.document[starts]
                 found.append((document + part.start, starts - w.first[document], *w.digests(starts)))
+            if not found:
+                continue
             document, start, path, check = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.lexsort((start, document, check, path))
             same = (path[order][1:] == path[order][:-1]) & (check[order][1:] == check[order][:-1])
             again = np.concatenate([[False], same])[: len(order)]
             twice = np.concatenate([same, [False]])[: len(order)]
-            lead = order[~again]
-            yield _rows(batch, document[lead], start=start[lead], stop=start[lead] + window, path=path[lead].view(np.int64),
-                        check=check[lead].view(np.int64), n=1 + twice[~again], known=np.zeros(len(lead), bool))
+            first = order[~again]
+            yield _rows(batch, document[first], span=start[first] << 32 | start[first] + window, path=path[first].view(np.int64),
+                        check=check[first].view(np.int64) << 1, n=1 + (twice[~again] | copied[document[first]]).astype(np.int64))
             # Neighbouring words under known nodes of a document as one span.
-            rest = np.sort(document[order[again]] << 40 | start[order[again]])
+            rest = np.sort(document[order[again]] << 32 | start[order[again]])
             cut = np.flatnonzero(np.diff(rest, prepend=-2) > 1)
             last = np.append(cut[1:], len(rest))[: len(cut)] - 1
-            mask = (1 << 40) - 1
-            yield _rows(batch, rest[cut] >> 40, start=rest[cut] & mask, stop=(rest[last] & mask) + window, path=rest[cut],
-                        check=rest[cut], n=np.full(len(cut), 2), known=np.ones(len(cut), bool))
+            mask = (1 << 32) - 1
+            known = np.array(known, dtype=np.int64).reshape(-1, 3)
+            at = np.concatenate([rest[cut] >> 32, known[:, 0]])
+            span = np.concatenate([(rest[cut] & mask) << 32 | (rest[last] & mask) + window, known[:, 1] << 32 | known[:, 2]])
+            yield _rows(batch, at, span=span, path=span, check=at << 1 | 1, n=np.full(len(at), 2))
 
-    return docs.mapInArrow(work, f"{ROW}, start bigint, stop bigint, path bigint, check bigint, n bigint, known boolean")
+    return docs.mapInArrow(work, f"{ROW}, span bigint, path bigint, check bigint, n bigint")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
-    """``(doc_id, text_key, spans)``: word spans ``(start, stop)`` of each row
-    that repeated paths cover; ``docs`` comes from ``keyed_texts``."""
+    """``(doc_id, text_key, spans)``: word spans of each row that repeated
+    paths cover, packed as in ``suffix_rows``; ``docs`` comes from ``keyed_texts``."""
     seeds = stored(seed_rows(docs, window, seed_words), "passage_seeds")
     repeated = seeds.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
-    of_row = seeds.join(repeated, "seed").groupBy("doc_id", "text_key").agg(F.collect_set("seed").alias("seeds"))
-    suffixes = suffix_rows(docs.join(of_row, same_row(docs, of_row)).select(docs["*"], "seeds"), window, seed_words)
+    copies = seeds.groupBy("text_key").agg(F.min("doc_id").alias("lead_id"), F.max("doc_id").alias("last_id"))
+    copies = copies.where("lead_id != last_id").select("text_key", "lead_id")
+    of_row = seeds.join(repeated, "seed").groupBy("doc_id", "text_key").agg(F.collect_set("seed").alias("seeds")).join(copies, "text_key", "left")
+    suffixes = suffix_rows(docs.join(of_row, same_row(docs, of_row)).select(docs["*"], "seeds", "lead_id"), window, seed_words)
     # A node has at most one row of each task's batches.
-    node = Window.partitionBy("path", "check", "known")
-    deep = suffixes.withColumn("leaves", F.sum("n").over(node)).where("leaves > 1")
-    return deep.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    deep = suffixes.withColumn("leaves", F.sum("n").over(Window.partitionBy("path", "check"))).where("leaves > 1")
+    return deep.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -196,9 +210,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEE
                 total.append(len(words))
                 if spans.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    fields = spans.values.flatten()
-                    np.add.at(edges, fields[0].to_numpy(), 1)
-                    np.add.at(edges, fields[1].to_numpy(), -1)
+                    packed = spans.values.to_numpy()
+                    np.add.at(edges, packed >> 32, 1)
+                    np.add.at(edges, packed & 0xFFFFFFFF, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
