@@ -17,6 +17,7 @@ without a place in the table are joined to the full counts.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -64,42 +65,33 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py().encode("utf-8", "replace").lower() for t in batch["text"]]
-            words: Counter = Counter()
-            codes, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for part in text_slices(texts):
-                words.update(chain.from_iterable(t.split() for t in texts[part]))
-                code, n = np.unique(gram_codes(texts[part])[0], return_counts=True)
-                codes.append(code)
-                counts.append(n)
-            grams, at = np.unique(np.concatenate(codes), return_inverse=True)
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "kind": pa.array(np.repeat([WORDS, GRAMS, ENDS], [len(words), len(grams), 1]).astype("i4")),
-                    "key": pa.array(np.concatenate([hashes, grams, [0]])),
-                    "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.bincount(at, np.concatenate(counts), len(grams)).astype(np.int64), [len(texts)]])),
-                }
-            )
+                words = Counter(chain.from_iterable(t.split() for t in texts[part]))
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+                grams, n = np.unique(gram_codes(texts[part])[0], return_counts=True)
+                kinds = np.repeat([WORDS, GRAMS, ENDS], [len(words), len(grams), 1]).astype("i4")
+                counts = np.concatenate([np.fromiter(words.values(), np.int64, len(words)), n, [part.stop - part.start]])
+                yield pa.RecordBatch.from_pydict({"kind": pa.array(kinds), "key": pa.array(np.concatenate([hashes, grams, [0]])), "n": pa.array(counts)})
 
     counted = docs.select(whole_text().alias("text")).mapInArrow(work, "kind int, key bigint, n bigint")
     return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, five steps up where it is exact to 1e-9."""
-    y = x + 5
-    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
+def _left_out(n: Column, total: Column) -> Column:
+    """Log probability of ``n`` equal outcomes, each estimated from the other
+    ``total`` - 1: how well an estimate predicts once it is trained."""
+    return F.when(n > 0, n * F.log((n - 0.5) / total)).otherwise(0.0)
 
 
 def context_tree(grams: DataFrame) -> DataFrame:
     """All nodes of the weighted tree from ``(key, n)`` byte sequences.
 
     ``node`` packs depth, context and the bits already decided; ``stop`` is the
-    weight of the node's own estimate against those of longer contexts, and
+    weight of the node's own estimate against those of longer contexts, by how
+    well either predicts a training byte from the others, and
     ``one`` its estimate that the next bit is 1."""
     a, b = F.col("zeros"), F.col("ones")
-    own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0) - 1.1447298858494002
+    own = _left_out(a, a + b) + _left_out(b, a + b)
     byte = F.col("key").bitwiseAND(255)
     decisions = F.array(*[
         F.struct((F.shiftright(byte, 8 - i) + (1 << i)).alias("path"), F.shiftright(byte, 7 - i).bitwiseAND(1).alias("bit")) for i in range(8)
@@ -121,7 +113,7 @@ def context_tree(grams: DataFrame) -> DataFrame:
                 "stop": 1 / (1 + F.exp(F.least(gap, F.lit(700.0)))),
                 "mixed": F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(gap))) - 0.6931471805599453,
             })
-        nodes = stored(nodes, "context_nodes")
+        nodes = stored(nodes.select("context", "path", "zeros", "ones", "stop", "mixed"), "context_nodes")
         levels.append(nodes.select(
             (F.shiftleft("context", 8) + F.col("path") + (depth << DEPTH_SHIFT)).alias("node"), (a + b).alias("n"), "stop", ((b + 0.5) / (a + b + 1)).alias("one")
         ))
@@ -156,6 +148,18 @@ def placed(rows: DataFrame, key: str, values: list[str], slots: int) -> Table:
     return table
 
 
+# The predictor of a Python process, which outlives the tasks it runs: the
+# predictions it remembers serve the next task of the same model.
+_LAST_PREDICTOR: dict[int, Predictor] = {}
+
+
+def predictor_of(tree: Table, model: int) -> Predictor:
+    if model not in _LAST_PREDICTOR:
+        _LAST_PREDICTOR.clear()
+        _LAST_PREDICTOR[model] = Predictor(tree)
+    return _LAST_PREDICTOR[model]
+
+
 class Predictor:
     """log10 probability of the last byte of each code, given the others."""
 
@@ -196,7 +200,7 @@ class Predictor:
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as ``row`` with its log10 probabilities.
+    """``doc_id`` of every row of ``docs`` with its log10 probabilities.
 
     ``score`` is the context-tree model's probability of the text with A-Z in
     lower case, its end included; ``bits_per_byte`` the same as a code length.
@@ -214,10 +218,11 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     tree = placed(context_tree(counts.where(F.col("kind") == GRAMS)), "node", ["stop", "one"], NODE_SLOTS)
     lexicon = placed(words, "key", ["n"], WORD_SLOTS)
     shared = docs.sparkSession.sparkContext.broadcast((tree, lexicon))
+    model = uuid.uuid4().int
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, lexicon = shared.value
-        predict = Predictor(tree)
+        predict = predictor_of(tree, model)
         for batch in batches:
             texts = [t.as_py().encode("utf-8", "replace").lower() for t in batch["text"]]
             columns: dict[str, list] = {k: [] for k in ("n_words", "known", "logs", "score", "n_bytes", "rare")}
@@ -239,21 +244,22 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 rare = ~found[at]
                 edges = np.cumsum(np.append(0, np.bincount(document[rare], minlength=len(lists))))
                 columns["rare"].append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[at[rare]])))
-            out = {"row_no": batch["row_no"]}
+            out = {"row_no": batch["row_no"], "doc_id": batch["doc_id"]}
             for name, kind in (("n_words", "i8"), ("known", "i8"), ("logs", "f8"), ("score", "f8"), ("n_bytes", "i8")):
                 out[name] = pa.array(np.concatenate(columns[name] or [[]]).astype(kind))
             yield pa.RecordBatch.from_pydict(out | {"rare": pa.concat_arrays(columns["rare"]) if columns["rare"] else pa.array([], pa.list_(pa.int64()))})
 
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("row")), "scored_documents")
-    schema = "row_no bigint, n_words bigint, known bigint, logs double, score double, n_bytes bigint, rare array<bigint>"
-    scored = stored(numbered.select("row_no", whole_text("row.text").alias("text")).mapInArrow(work, schema), "scores")
+    # Numbers are given once and stored, so they name a row from here on.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    schema = "row_no bigint, doc_id bigint, n_words bigint, known bigint, logs double, score double, n_bytes bigint, rare array<bigint>"
+    scored = stored(numbered.mapInArrow(work, schema), "scores")
     rare = scored.select("row_no", F.explode("rare").alias("key")).join(words.select("key", "n"), "key")
     rare = rare.groupBy("row_no").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs"), F.count(F.lit(1)).alias("rare_known"))
     tokens = F.col("n_words") + 1
     smoothing = float(np.log10(train_tokens + distinct + 1))
     end_log = float(np.log10(ends + 1))
-    return numbered.join(scored.drop("rare"), "row_no").join(rare, "row_no", "left").select(
-        "row",
+    return scored.drop("rare").join(rare, "row_no", "left").select(
+        "doc_id",
         tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
@@ -267,4 +273,4 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; six sevenths are learned from."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     scores = score_documents(docs, docs.where(fold(7) != 2))
-    return scores.select("row.doc_id", (fold(7, "row.doc_id") == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
