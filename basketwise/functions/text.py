@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # each group; "(?U)" makes the classes Unicode-aware, so accented
 # descriptions are handled ("Crème" counts as letters).  The run must reach the
 # very end of the text ("\z"; "$" would also stop before a final newline).
-PACK_SIZE_PATTERN = r"(?U)(\s*\([\p{L}\p{M}\p{Nd}_\s.]+\))+\z"
+# Possessive repeats keep a text with very many groups from filling the stack.
+PACK_SIZE_PATTERN = r"(?U)(?:\s*+\([\p{L}\p{M}\p{Nd}_\s.]++\))++\z"
 
 # The text that delivered files use for an unknown value.
 MISSING_MARKER = "NA"

@@ -320,44 +320,40 @@ def approx_spend_quantiles_by_market(spark: SparkSession, data_dir: str) -> Data
     return out.select("market", "lines", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"))
 
 
-def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promotion uplift of weighted packs per purchase line, by year and flag.
-
-    For each product bought both on and off promotion in a year, compare
-    its weighted packs per line on promotion with its own no-promotion
-    baseline.  Per year and flag value: the products compared, lines on
-    and off promotion, the baseline-weighted mean packs per line in each
-    state and ``uplift`` = promoted / baseline − 1.  Comparing a product
-    with itself keeps the mix of products from posing as an effect."""
-    t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ("promcode", "pcksbought")).withColumn("on_promotion", on_promotion())
-    lines = lines.where(F.col("on_promotion").isNotNull() & F.col("prodcode").isNotNull())
-    packs = F.col("pcksbought") * F.col("grossupfact")
-    per_state = lines.groupBy("year", "prodcode", "flag").agg(
-        F.count_if(F.col("on_promotion")).alias("promo_lines"),
-        F.count_if(~F.col("on_promotion")).alias("base_lines"),
-        total(F.when(F.col("on_promotion"), packs)).alias("promo_packs"),
-        total(F.when(~F.col("on_promotion"), packs)).alias("base_packs"),
+def uplift_by_flag(lines: DataFrame) -> DataFrame:
+    """Uplift from ``(year, prodcode, flag, weeknum, on_promotion, packs)``
+    lines, ``packs`` being weighted; see ``promotion_uplift``."""
+    promoted = F.col("promoted")
+    weeks = lines.groupBy("year", "prodcode", "flag", "weeknum").agg(
+        F.bool_or("on_promotion").alias("promoted"), total(F.col("packs")).alias("packs")
     )
-    both = per_state.where((F.col("promo_lines") > 0) & (F.col("base_lines") > 0))
-    # Each product's promoted rate, weighted by its baseline line count.
-    both = both.withColumn("__promo_rate", F.col("promo_packs") / F.col("promo_lines"))
-    out = both.groupBy("year", F.col("flag").alias("hfss")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("products"),
-        F.sum("promo_lines").cast("bigint").alias("promo_lines"),
-        F.sum("base_lines").cast("bigint").alias("base_lines"),
-        F.sum(F.col("__promo_rate") * F.col("base_lines")).alias("__promo_weighted"),
-        F.sum("base_packs").alias("__base_packs"),
+    products = weeks.groupBy("year", "prodcode", "flag").agg(
+        F.count_if(promoted).alias("promo_weeks"),
+        F.count_if(~promoted).alias("base_weeks"),
+        total(F.when(promoted, F.col("packs"))).alias("promo_packs"),
+        total(F.when(~promoted, F.col("packs"))).alias("base_packs"),
     )
-    base_rate = F.try_divide(F.col("__base_packs"), F.col("base_lines").cast("double"))
-    promo_rate = F.try_divide(F.col("__promo_weighted"), F.col("base_lines").cast("double"))
-    return out.select(
-        "year",
-        F.col("hfss").cast("int"),
-        "products",
-        "promo_lines",
-        "base_lines",
-        promo_rate.alias("promo_packs_per_line"),
-        base_rate.alias("base_packs_per_line"),
-        (F.try_divide(promo_rate, F.when(base_rate != 0, base_rate)) - F.lit(1.0)).alias("uplift"),
+    both = products.where((F.col("promo_weeks") > 0) & (F.col("base_weeks") > 0))
+    expected = F.col("base_packs") / F.col("base_weeks") * F.col("promo_weeks")
+    out = both.groupBy("year", F.col("flag").cast("int").alias("hfss")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("promo_weeks").alias("promo_weeks"),
+        F.sum("base_weeks").alias("base_weeks"),
+        total(F.col("promo_packs")).alias("promo_packs"),
+        total(expected).alias("expected_packs"),
     )
+    return out.withColumn("uplift", F.try_divide("promo_packs", "expected_packs") - 1)
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more is bought in promotion weeks, by year and HFSS flag.
+
+    A product's promotion weeks are those in which any household bought it on
+    promotion.  Its weighted packs in them are compared with what as many of
+    its other weeks give on average (``expected_packs``), so both more packs per
+    purchase and more purchases count, and a product is compared only with
+    itself.  Products without both kinds of weeks in a year are left out."""
+    t = PanelTables(spark, data_dir)
+    lines = flagged_lines(t, ("promcode", "pcksbought", "weeknum")).withColumn("on_promotion", on_promotion())
+    lines = lines.where("on_promotion is not null and prodcode is not null and weeknum is not null and pcksbought is not null")
+    return uplift_by_flag(lines.withColumn("packs", F.col("pcksbought") * F.col("grossupfact")))

@@ -8,10 +8,10 @@ file each row came from.
 
 Only the two leading lines of each file are read on the driver (metadata,
 a few hundred bytes per file).  The rows themselves are read by one text
-scan over all files; lines are told apart from their file's title and
-header by comparing them with those two lines, and each header group is
-parsed with ``from_csv`` under its own column list.  A quoted field that
-spans lines is not supported on this path.
+scan over all files.  Of the lines that equal their file's title or header,
+as many are left out as stand at the top; further equal lines are data.  Each
+line is split by position, and its file's header says which column a position
+holds.  A quoted field that spans lines is not supported on this path.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -63,33 +63,24 @@ def read_master_folder(
     head_df = spark.createDataFrame(heads, "__hpath string, __title string, __header string")
     head_df = head_df.withColumn("__hkey", _path_key(F.col("__hpath")))
     # head_df has one row per file (its two leading lines).
-    body = text.join(F.broadcast(head_df), F.col("__key") == F.col("__hkey"), "inner").where(
-        ~F.col("__line").eqNullSafe(F.col("__title")) & ~F.col("__line").eqNullSafe(F.col("__header"))
-    )
-    parts = []
-    for header in sorted({h for _, _, h in heads if h is not None}):
-        names = _header_columns(header, sep)
-        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
-        rows = body.where(F.col("__header") == header).select(
-            F.from_csv("__line", schema.simpleString(), {"sep": sep}).alias("__r"), "__path"
-        )
-        by_name = {n: F.col(f"__r.c{i}") for i, n in enumerate(names)}
-        parts.append(
-            rows.select(
-                *[
-                    (
-                        clean_text(F.coalesce(by_name[c], F.lit("")), keep_blank=keep_blank)
-                        if c in by_name
-                        else F.lit(None).cast("string")
-                    ).alias(c)
-                    for c in columns
-                ],
-                F.col("__path").alias(file_column),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in [*columns, file_column]]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    body = text.join(F.broadcast(head_df), F.col("__key") == F.col("__hkey"), "inner")
+    is_head = F.col("__line").eqNullSafe(F.col("__title")) | F.col("__line").eqNullSafe(F.col("__header"))
+    on_top = F.when(F.col("__title") == F.col("__header"), 2).otherwise(1)
+    copy = F.row_number().over(Window.partitionBy("__key", "__line").orderBy("__key"))
+    repeats = body.where(is_head).withColumn("__copy", copy).where(F.col("__copy") > on_top).drop("__copy")
+    body = body.where(~is_head).unionByName(repeats)
+
+    layouts = {h: _header_columns(h, sep) for h in sorted({h for _, _, h in heads if h is not None})}
+    width = max(map(len, layouts.values()), default=1)
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
+    rows = body.select(F.from_csv("__line", schema.simpleString(), {"sep": sep, "escape": '"'}).alias("__r"), "__header", "__path")
+
+    def named(column: str) -> F.Column:
+        value = F.lit(None).cast("string")
+        for header, names in layouts.items():
+            if column in names:
+                field = F.coalesce(F.col(f"__r.c{names.index(column)}"), F.lit(""))
+                value = F.when(F.col("__header") == header, clean_text(field, keep_blank=keep_blank)).otherwise(value)
+        return value.alias(column)
+
+    return rows.select(*[named(c) for c in columns], F.col("__path").alias(file_column))

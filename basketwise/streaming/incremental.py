@@ -4,26 +4,21 @@ Deliveries land in a folder as files of raw lines ``(source_file, line_no,
 record)``.  A Structured Streaming query picks up the landing files not yet
 seen (its checkpoint remembers them), and each micro-batch:
 
-1. drops the delivered files whose ``source_file`` the table already holds,
-   so a file delivered again adds nothing;
-2. parses the lines and keeps one row per ``(source_file, line_no)``, so a
-   line delivered twice counts once;
-3. writes the batch to a fresh staging folder partitioned by
-   ``source_file`` and then commits each file by renaming its partition
-   folder into the table.  A rename is one file-system operation, so a file
-   is visible whole or not at all; a file that another attempt committed
-   first is left as it is.
-
-A run stopped at any point leaves the table consistent, and the next run
-resumes from the checkpoint: files committed before the stop are skipped,
-files that were not are loaded again from the start.  The table stores
-``source_file`` as its partition column, which records which files it holds.
+1. parses the lines and keeps one row per ``(source_file, line_no)``;
+2. drops the lines the table already holds, so a line delivered again adds
+   nothing, while a source file may arrive in any number of landing files;
+3. writes the rest to a fresh staging folder partitioned by ``source_file``
+   and moves the finished data files into the table's partitions.
+
+A run stopped at any point leaves whole data files only.  The next run takes up
+the interrupted batch from the checkpoint and adds the lines that are still
+missing.  A data file that cannot be moved is an error, so the checkpoint never
+passes lines that did not arrive.
 """
 
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,25 +55,15 @@ def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).select(*PARSED_COLUMNS)
 
 
-def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per source file the table holds, from one listing of its
-    partition folders (``source_file=<name>``, escaped as Spark writes
-    them), without opening any data file."""
-    names = [
-        unquote(d[len("source_file=") :]) for d in files.list_dirs(spark, table_path) if d.startswith("source_file=")
-    ]
-    return spark.createDataFrame([(n,) for n in names], "source_file string")
-
-
 def _commit_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    # One row per loaded file name (file metadata, not data rows).
-    new_lines = batch.join(F.broadcast(loaded_files(spark, table_path)), "source_file", "left_anti")
-    parsed = parse_purchase_lines(new_lines).dropDuplicates(["source_file", "line_no"])
+    parsed = parse_purchase_lines(batch).dropDuplicates(["source_file", "line_no"])
+    # One name per delivered file: only the partitions of these are read.
+    names = [r.source_file for r in batch.select("source_file").distinct().collect()]
+    held = read_loaded(spark, table_path).where(F.col("source_file").isin(names)).select("source_file", "line_no")
     staging = f"{table_path}/{STAGING}/{uuid.uuid4().hex}"
-    parsed.write.mode("errorifexists").partitionBy("source_file").parquet(staging)
+    parsed.join(held, ["source_file", "line_no"], "left_anti").write.partitionBy("source_file").parquet(staging)
     for part in files.list_dirs(spark, staging):
-        if part.startswith("source_file="):
-            files.rename(spark, f"{staging}/{part}", f"{table_path}/{part}")
+        files.move_files(spark, f"{staging}/{part}", f"{table_path}/{part}")
 
 
 def load_purchase_files(
@@ -88,7 +73,7 @@ def load_purchase_files(
     checkpoint_path: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load every landed file not loaded before into ``table_path`` and
+    """Load every landed line not loaded before into ``table_path`` and
     return the table.  Runs until the landing folder is drained, then stops
     (``availableNow``), so it can be scheduled like a batch job."""
     stream = spark.readStream.schema(LINE_SCHEMA)

@@ -33,11 +33,12 @@ SCORE_SCHEMA = "product bigint, period int, npm int, hfss int, file_row bigint"
 VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str, complete: bool = True) -> list[int]:
+    """Numbers of the version folders, by default of those fully written."""
     out = []
     for name in files.list_dirs(spark, table_path):
         m = VERSION.match(name)
-        if m and files.exists(spark, f"{table_path}/{name}/_SUCCESS"):
+        if m and (not complete or files.exists(spark, f"{table_path}/{name}/_SUCCESS")):
             out.append(int(m.group(1)))
     return sorted(out)
 
@@ -62,9 +63,9 @@ def merged_scores(current: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:
     """Merge one delivery into the table as a new version and return it."""
-    versions = _versions(spark, table_path)
     current = read_current_scores(spark, table_path)
-    target = _version_path(table_path, (versions[-1] + 1) if versions else 1)
+    # A stopped merge leaves an unfinished folder; its number stays taken.
+    target = _version_path(table_path, max(_versions(spark, table_path, complete=False), default=0) + 1)
     merged_scores(current, delivery).write.mode("errorifexists").parquet(target)
     return spark.read.schema(SCORE_SCHEMA).parquet(target)
 

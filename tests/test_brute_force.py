@@ -43,41 +43,18 @@ def test_spend_quantiles_within_rank_tolerance(spark, data_root):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
 
 
-def test_promotion_uplift_matches_brute_force(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    t = PanelTables(spark, data_dir)
-    lines = linked_lines(t, ("prodcode", "promcode", "pcksbought", "grossupfact")).collect()
-    scores = spark.read.parquet(f"{data_dir}/npm_scores.parquet").where(F.col("period").isNotNull()).collect()
-    best = {}
-    for r in scores:
-        key = (-r.period, r.file_row)
-        if r.product not in best or key < best[r.product][0]:
-            best[r.product] = (key, r.hfss)
-    flag = {p: h for p, (_, h) in best.items()}
-    per = {}
-    for r in lines:
-        if r.promcode is None or r.prodcode is None:
-            continue
-        promo = r.promcode.strip("0") != ""
-        packs = r.pcksbought * r.grossupfact if r.pcksbought is not None and r.grossupfact is not None else None
-        s = per.setdefault((r.year, r.prodcode, flag.get(r.prodcode)), [0, 0, 0.0, 0.0])
-        s[0 if promo else 1] += 1
-        if packs is not None:
-            s[2 if promo else 3] += packs
-    want = {}
-    for (year, _, hfss), (pl, bl, pp, bp) in per.items():
-        if pl and bl:
-            w = want.setdefault((year, hfss), [0, 0, 0, 0.0, 0.0])
-            w[0] += 1
-            w[1] += pl
-            w[2] += bl
-            w[3] += pp / pl * bl
-            w[4] += bp
-    got = {(r.year, r.hfss): r for r in spend.promotion_uplift(spark, data_dir).collect()}
-    assert set(got) == set(want)
-    for key, (products, pl, bl, promo_weighted, base_packs) in want.items():
-        r = got[key]
-        assert (r.products, r.promo_lines, r.base_lines) == (products, pl, bl)
-        assert math.isclose(r.promo_packs_per_line, promo_weighted / bl, rel_tol=1e-9)
-        assert math.isclose(r.base_packs_per_line, base_packs / bl, rel_tol=1e-9)
-        assert math.isclose(r.uplift, (promo_weighted / bl) / (base_packs / bl) - 1, rel_tol=1e-9)
+def test_promotion_uplift_by_hand(spark):
+    # Product 1 sells 2 packs a week, and 3 in its promotion week, through a
+    # third purchase of one pack.  Product 2 doubles from 4; 3 has no other week.
+    rows = [(2023, 1, 1, week, False, 1.0) for week in (1, 1, 2, 2)]
+    rows += [(2023, 1, 1, 3, True, 1.0), (2023, 1, 1, 3, False, 1.0), (2023, 1, 1, 3, True, 1.0)]
+    rows += [(2023, 2, 0, 1, False, 4.0), (2023, 2, 0, 2, True, 8.0), (2023, 3, 1, 1, True, 5.0)]
+    lines = spark.createDataFrame(rows, "year int, prodcode bigint, flag int, weeknum int, on_promotion boolean, packs double")
+    got = {r.hfss: r for r in spend.uplift_by_flag(lines).collect()}
+    assert (got[1].products, got[1].promo_weeks, got[1].base_weeks, got[1].promo_packs, got[1].expected_packs) == (1, 1, 2, 3.0, 2.0)
+    assert math.isclose(got[1].uplift, 0.5) and math.isclose(got[0].uplift, 1.0)
+
+
+def test_promotion_uplift_runs_on_the_tables(spark, data_root):
+    found = spend.promotion_uplift(spark, f"{data_root}/sf0.01").collect()
+    assert {r.year for r in found} == {2022, 2023} and all(r.uplift > -1 for r in found)

@@ -135,3 +135,60 @@ def test_file_names_with_escaped_characters_load_once(spark, scratch_dir):
     load_purchase_files(spark, landing, table, f"{scratch_dir}/ckpt", files_per_batch=1)
     got = load_purchase_files(spark, landing, table, f"{scratch_dir}/ckpt2")
     assert sorted((r.source_file, r.line_no) for r in got.collect()) == [(name, 1), (name, 2)]
+
+
+def test_a_source_file_may_span_landing_files(spark, scratch_dir, monkeypatch):
+    import pytest
+
+    from basketwise.streaming import files
+
+    landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    os.makedirs(landing)
+    rows = [("p_2023.txt", i, _record(str(i), "10")) for i in range(1, 5)]
+    _land(spark, _lines(spark, rows[:2]), landing, "d1")
+    _land(spark, _lines(spark, rows[1:3]), landing, "d2")
+    assert load_purchase_files(spark, landing, table, ckpt, files_per_batch=1).count() == 3
+    _land(spark, _lines(spark, rows[3:]), landing, "d3")
+    # The run stops while it commits; the next one adds what is missing.
+    with monkeypatch.context() as stopped, pytest.raises(Exception, match="could not move"):
+        stopped.setattr(files, "rename", lambda *a: False)
+        load_purchase_files(spark, landing, table, ckpt)
+    got = load_purchase_files(spark, landing, table, ckpt)
+    assert sorted(r.line_no for r in got.collect()) == [1, 2, 3, 4]
+
+
+def test_score_merge_goes_on_after_a_stop(spark, scratch_dir):
+    table = f"{scratch_dir}/scores"
+    scores = spark.createDataFrame([(1, 202301, 5, 1, 1), (1, 202302, 6, 0, 2)], "product bigint, period int, npm int, hfss int, file_row bigint")
+    merge_delivery(spark, table, scores.where("file_row = 1"))
+    os.makedirs(f"{table}/version=000000002")  # what a stopped merge leaves
+    merge_delivery(spark, table, scores.where("file_row = 2"))
+    assert _bag(read_current_scores(spark, table).collect()) == Counter([(1, 202302, 6, 0, 2)])
+
+
+def test_master_lines_with_quotes_and_repeated_headers(spark, scratch_dir):
+    folder = f"{scratch_dir}/master"
+    os.makedirs(folder)
+    # Made-up extract in which the header line comes back as data.
+    with open(f"{folder}/m1.csv", "w") as f:
+        f.write('Title\nproduct,brand,kind\n1,"Oat ""Big"", Bar",Plain\nproduct,brand,kind\n')
+    got = read_master_folder(spark, folder, ["product", "brand", "kind"]).drop("source_file")
+    assert _bag(got.collect()) == Counter([("1", 'Oat "Big", Bar', "Plain"), ("product", "brand", "kind")])
+
+
+def test_linkage_without_any_pair_is_empty(spark, scratch_dir):
+    from basketwise.plans.linkage import run_purchase_linkage
+    from basketwise.sources.tables import PanelTables
+
+    _lines(spark, [("p_2023.txt", 1, _record("1", "10"))]).write.parquet(f"{scratch_dir}/purchase_lines.parquet")
+    panel = "panel_id bigint, panel_year int, region string, household_size int, income_band string, life_stage string, weight double"
+    spark.createDataFrame([(2, 2023, "N", 1, "A", "X", 1.0)], panel).write.parquet(f"{scratch_dir}/panel_households.parquet")
+    run = run_purchase_linkage(spark, PanelTables(spark, scratch_dir), f"{scratch_dir}/out")
+    assert run.linked.count() == 0 and run.audit.first().orphan_lines == 1
+
+
+def test_pack_size_of_a_very_long_text(spark):
+    from basketwise.functions.text import strip_pack_size
+
+    texts = spark.createDataFrame([("Bar" + " (6 x 25g)" * 20000,), ("Bar (50%)",)], "t string")
+    assert [r[0] for r in texts.select(strip_pack_size("t")).collect()] == ["Bar", "Bar (50%)"]
