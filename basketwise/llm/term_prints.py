@@ -69,18 +69,18 @@ def lexicon_terms(text: Column, known: Column) -> Column:
 
 
 def part_hashes(found: Column) -> Column:
-    """One hash for each part of the lexicon; null where no term is in it."""
+    """One 32-bit hash for each part of the lexicon; null where no term is in it."""
 
     def of_part(size: int, part: int) -> Column:
         own = F.filter(found, lambda t: F.pmod(t, F.lit(size)) == part)
-        return F.nullif(F.xxhash64(own), F.lit(NO_TERMS))
+        return F.shiftright(F.nullif(F.xxhash64(own), F.lit(NO_TERMS)), 32).cast("int")
 
     return F.array(*[of_part(size, part) for size in SIZES for part in range(PARTS)])
 
 
 def printed(hashes: Column) -> Column:
     """Fingerprint as text: eight hex digits a part, or a dash."""
-    digits = F.transform(hashes, lambda h: F.coalesce(F.lower(F.substring(F.lpad(F.hex(h), 16, "0"), 1, 8)), F.lit("-")))
+    digits = F.transform(hashes, lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), F.lit("-")))
     return F.array_join(digits, ":")
 
 
