@@ -125,7 +125,9 @@ def mix_sources(docs: DataFrame, mix: Mix = DEFAULT_MIX, levels: Mapping[str, Co
         placed.join(last, [*names, "part"]).withColumn("so_far", F.col("earlier") + so_far).where("so_far < rest")
         .groupBy(*names).agg(F.max("part").alias("cut_part"), F.max("place").alias("cut_place"))
     )
-    plan = leaves.join(cuts, names, "left")
+    # Stored, the plan has a known size, by which Spark decides whether to
+    # broadcast it and so to leave the documents where they are.
+    plan = stored(leaves.join(cuts, names, "left"), "mixing_plan")
     chosen = rows.join(plan, names).withColumns({"place": place, "part": part})
     in_last = F.col("cut_part").isNotNull() & ((F.col("part") < F.col("cut_part")) | ((F.col("part") == F.col("cut_part")) & (F.col("place") <= F.col("cut_place"))))
     uses = F.col("epochs") + F.when(in_last, 1).otherwise(0)
