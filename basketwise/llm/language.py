@@ -117,12 +117,19 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     most ``per_language`` of each language, picked by a hash of text and id.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("pick"))
-    total = known.count()
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).toPandas()  # one row per language, like the model
+    total = int(sizes["size"].sum())
     if not total:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0))
     idf = np.log((1 + total) / (1 + document_frequencies(known))) + 1
     order = Window.partitionBy("lang").orderBy("pick")
-    picked = known.select("lang", "pick").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    # A language's lowest hashes alone are ranked: about twice as many as are
+    # wanted, however many documents it has.
+    kept = np.minimum(1.0, (2 * per_language + 100) / sizes["size"])
+    sizes["bound"] = [min(2**63 - 1, int(k * 2**64) - 2**63) for k in kept]
+    bounds = known.sparkSession.createDataFrame(sizes[["lang", "bound"]], "lang string, bound bigint")
+    low = known.select("lang", "pick").join(F.broadcast(bounds), "lang").where("pick <= bound")
+    picked = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     # The sample's ids are few by construction; its texts are looked up by them.
     sample = known.join(F.broadcast(picked.select("pick").distinct()), "pick").select("lang", "text", "pick")
 
