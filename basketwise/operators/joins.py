@@ -72,10 +72,10 @@ HIERARCHY_LEVELS: tuple[tuple[str, str, str], ...] = (
 
 
 def level_lookup(codes: DataFrame, code_level: str, name_col: str) -> DataFrame:
-    """``(code, trimmed name)`` rows of one hierarchy level."""
+    """Distinct ``(code, trimmed name)`` pairs of one hierarchy level."""
     return codes.where(F.col("code_level") == code_level).select(
         F.col("code").alias(f"__{name_col}_code"), F.trim(F.col("name")).alias(name_col)
-    )
+    ).distinct()
 
 
 def decode_codes(

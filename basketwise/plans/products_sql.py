@@ -20,7 +20,7 @@ latest AS (
 
 # Hierarchy names per level, trimmed.
 CODES_CTE = """
-codes AS (SELECT code_level, code, trim(name) AS name FROM hierarchy_codes)
+codes AS (SELECT DISTINCT code_level, code, trim(name) AS name FROM hierarchy_codes)
 """
 
 LATEST_SCORE_PER_PRODUCT_SQL = "WITH " + LATEST_CTE + "SELECT * FROM latest"

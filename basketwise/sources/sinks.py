@@ -78,15 +78,15 @@ def csv_lines(df: DataFrame, order: Sequence[str]) -> DataFrame:
 def write_text_file(lines: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``(line_no, line)`` rows as text in line order.
 
-    With ``single_file`` (the default) the output is one file:
-    ``coalesce(1)`` after the global sort concatenates the sorted partitions
-    in order, so the single writer receives the lines in order.  Otherwise
-    each sorted partition is written in parallel as its own part file, and
-    the part files in name order hold the lines in order."""
-    ordered_lines = lines.orderBy("line_no").select("line")
+    With ``single_file`` (the default) one task sorts the lines, on disk where
+    they exceed its memory, and writes them as one file.  Otherwise each sorted
+    partition is written in parallel as its own part file, and the part files
+    in name order hold the lines in order."""
     if single_file:
-        ordered_lines = ordered_lines.coalesce(1)
-    ordered_lines.write.mode("errorifexists").text(path)
+        ordered_lines = lines.repartition(1).sortWithinPartitions("line_no")
+    else:
+        ordered_lines = lines.orderBy("line_no")
+    ordered_lines.select("line").write.mode("errorifexists").text(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
