@@ -49,9 +49,10 @@ def exclusions_small(t: PanelTables) -> bool:
 
 def distinct_lines(lines: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Parsed purchase lines, one per delivered position (source_file,
-    line_no).  All copies of a position carry the same record, so any copy
-    represents it; only the requested fields are parsed and shuffled."""
-    return parse_purchase_lines(lines, fields).dropDuplicates(["source_file", "line_no"])
+    line_no).  All copies of a position carry the same record, so equal rows
+    are its copies: with every column a grouping key, Spark hashes the lines
+    and never sorts them.  Only the requested fields are parsed and shuffled."""
+    return parse_purchase_lines(lines, fields).distinct()
 
 
 def panel_keys(panel: DataFrame, keep_null_ids: bool = False) -> DataFrame:
@@ -84,7 +85,7 @@ def linked_lines(
         stored = t.spark.read.parquet(t.parsed_lines_path).select("source_file", "line_no", "year", *needed)
         return stored.join(keys, condition, "left_semi")
     linked = parse_purchase_lines(t.purchase_lines, needed).join(keys, condition, "left_semi")
-    return linked.dropDuplicates(["source_file", "line_no"]) if distinct_positions else linked
+    return linked.distinct() if distinct_positions else linked
 
 
 def latest_scores(npm_scores: DataFrame) -> DataFrame:

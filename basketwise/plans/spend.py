@@ -1,10 +1,9 @@
 """Spend, reach and HFSS-share analytics over linked purchase lines.
 
 Every report starts from ``linked_lines`` (distinct delivered lines of panel
-households).  The product flag comes from a broadcast of the current scores
-when the score history is small, so the lines are never shuffled for a
-join; the only shuffles are the deduplication and the final aggregate,
-whose map-side partial aggregation collapses hot products and weeks.
+households).  Lines are summed per report key and product before they meet the
+current scores, so no line is shuffled for a join however long the score
+history; partial aggregation collapses hot products and weeks.
 """
 
 from __future__ import annotations
@@ -33,16 +32,24 @@ QUANTILE_ACCURACY = 1000
 TOP_PRODUCTS = 10
 
 
-def flagged_lines(t: PanelTables, fields: tuple[str, ...]) -> DataFrame:
-    """Linked lines with ``ws`` (weighted spend) and ``flag``."""
-    lines = linked_lines(t, tuple(dict.fromkeys(("prodcode", "amtspent", "grossupfact") + fields)))
-    return with_flag(lines, t).withColumn("ws", weighted_spend())
+def flagged_spend(t: PanelTables, lines: DataFrame, *keys: str, spend: F.Column | None = None) -> DataFrame:
+    """``lines`` summed per ``keys`` and product: their number as ``lines``, their
+    spend (weighted unless given) as ``ws`` and the product's ``flag``."""
+    per_product = lines.groupBy(*dict.fromkeys((*keys, "prodcode"))).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(weighted_spend() if spend is None else spend).alias("ws")
+    )
+    return with_flag(per_product, t)
+
+
+def spend_lines(t: PanelTables, *fields: str) -> DataFrame:
+    """Linked lines with what weighted spend needs, and ``fields``."""
+    return linked_lines(t, ("prodcode", "amtspent", "grossupfact", *fields))
 
 
 def share_report(df: DataFrame, keys: list) -> DataFrame:
     """lines, weighted_spend, scored_spend, hfss_spend, hfss_share per key."""
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"), *spend_share_measures(F.col("ws"), F.col("flag"))
+        F.sum("lines").cast("bigint").alias("lines"), *spend_share_measures(F.col("ws"), F.col("flag"))
     )
 
 
@@ -77,19 +84,19 @@ def household_weights(panel: DataFrame) -> DataFrame:
 def hfss_spend_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey-weighted share of panel spend on HFSS-flagged products, per year."""
     t = PanelTables(spark, data_dir)
-    out = share_report(flagged_lines(t, ()), ["year"])
+    out = share_report(flagged_spend(t, spend_lines(t), "year"), ["year"])
     return out.select("year", "weighted_spend", "scored_spend", "hfss_spend", "hfss_share")
 
 
 def household_hfss_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per household and year, the HFSS share of its scored (unweighted) spend."""
     t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ())
-    spend = F.col("amtspent")
+    lines = flagged_spend(t, linked_lines(t, ("prodcode", "amtspent")), "year", "hhdnum", spend=F.col("amtspent"))
+    spend = F.col("ws")
     scored = total(F.when(F.col("flag").isNotNull(), spend))
     hfss = total(F.when(F.col("flag") == 1, spend))
     out = lines.groupBy("year", "hhdnum").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("lines").cast("bigint").alias("lines"),
         total(spend).alias("spend"),
         scored.alias("scored_spend"),
         hfss.alias("hfss_spend"),
@@ -102,8 +109,8 @@ def household_hfss_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_hfss_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly weighted HFSS spend share over both years."""
     t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ("weeknum",)).where(F.col("weeknum").isNotNull())
-    return share_report(lines, ["weeknum"])
+    lines = spend_lines(t, "weeknum").where(F.col("weeknum").isNotNull())
+    return share_report(flagged_spend(t, lines, "weeknum"), ["weeknum"])
 
 
 def market_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,33 +136,37 @@ def market_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def hfss_promo_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted HFSS spend share on and off promotion, per year."""
     t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ("promcode",)).withColumn("on_promotion", on_promotion())
-    return share_report(lines, ["year", "on_promotion"])
+    lines = spend_lines(t, "promcode").withColumn("on_promotion", on_promotion())
+    return share_report(flagged_spend(t, lines, "year", "on_promotion"), ["year", "on_promotion"])
 
 
 def region_hfss_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted HFSS spend share by panel region and year."""
     t = PanelTables(spark, data_dir)
-    regions = broadcast_if(household_regions(t.panel_households), panel_small(t))
-    lines = flagged_lines(t, ()).join(
-        regions, (F.col("year") == F.col("__ry")) & (F.col("hhdnum") == F.col("__rid")), "left"
-    )
-    out = lines.groupBy("year", "region").agg(
+    out = regional_spend(t).groupBy("year", "region").agg(
         F.count_distinct("hhdnum").cast("bigint").alias("households"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("lines").cast("bigint").alias("lines"),
         *spend_share_measures(F.col("ws"), F.col("flag")),
     )
     return out
 
 
+def regional_spend(t: PanelTables) -> DataFrame:
+    """Spend per year, household and product with the household's ``region``."""
+    regions = broadcast_if(household_regions(t.panel_households), panel_small(t))
+    return flagged_spend(t, spend_lines(t), "year", "hhdnum").join(
+        regions, (F.col("year") == F.col("__ry")) & (F.col("hhdnum") == F.col("__rid")), "left"
+    )
+
+
 def top_hfss_products_by_spend(spark: SparkSession, data_dir: str, top: int = TOP_PRODUCTS) -> DataFrame:
     """The HFSS-flagged products with the largest weighted spend per year.
 
     ``row_number() <= top`` gets a partial group limit before the shuffle,
     so each task sends at most ``top`` products per year."""
     t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ()).where(F.col("flag") == 1)
-    per_product = lines.groupBy("year", "prodcode").agg(total(F.col("ws")).alias("weighted_spend"))
+    flagged = flagged_spend(t, spend_lines(t), "year").where(F.col("flag") == 1)
+    per_product = flagged.groupBy("year", "prodcode").agg(total(F.col("ws")).alias("weighted_spend"))
     w = Window.partitionBy("year").orderBy(F.col("weighted_spend").desc(), F.col("prodcode").asc())
     ranked = per_product.withColumn("position", F.row_number().over(w)).where(F.col("position") <= top)
     return ranked.select("year", F.col("position").cast("int"), "prodcode", "weighted_spend")
@@ -211,8 +222,7 @@ def shop_group_hfss_share(spark: SparkSession, data_dir: str, year: int = 2023)
 def brand_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of weighted panel spend per year, and its HFSS part."""
     t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ())
-    per_product = lines.groupBy("year", "prodcode").agg(
+    per_product = flagged_spend(t, spend_lines(t), "year").groupBy("year", "prodcode").agg(
         total(F.col("ws")).alias("__ws"), total(F.when(F.col("flag") == 1, F.col("ws"))).alias("__hs")
     )
     year_totals = per_product.groupBy(F.col("year").alias("__ty")).agg(F.sum("__ws").alias("__total"))
@@ -238,22 +248,82 @@ def category_weighted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted spend per regulated category, year and flag value."""
     inputs = Inputs(spark, data_dir)
     t = inputs.t
-    lines = flagged_lines(t, ())
-    per_product = lines.groupBy("year", "prodcode", "flag").agg(
-        F.count(F.lit(1)).alias("__n"), total(F.col("ws")).alias("__ws")
-    )
-    categories = (
-        inputs.catalogue.where(F.col("product").isNotNull())
-        .select(F.col("product").alias("__cp"), "category")
-        .distinct()
-    )
-    joined = per_product.join(categories, F.col("prodcode") == F.col("__cp"), "inner")
+    per_product = flagged_spend(t, spend_lines(t), "year")
+    joined = per_product.join(product_categories(inputs), F.col("prodcode") == F.col("__cp"), "inner")
     out = joined.groupBy("year", "category", F.col("flag").alias("hfss")).agg(
-        F.sum("__n").cast("bigint").alias("lines"), F.sum("__ws").alias("weighted_spend")
+        F.sum("lines").cast("bigint").alias("lines"), total(F.col("ws")).alias("weighted_spend")
     )
     return out.select("year", "category", F.col("hfss").cast("int"), "lines", "weighted_spend")
 
 
+def product_categories(inputs: Inputs) -> DataFrame:
+    """Each regulated category of each product, once."""
+    listed = inputs.catalogue.where(F.col("product").isNotNull())
+    return listed.select(F.col("product").alias("__cp"), "category").distinct()
+
+
+def category_promo_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of weighted spend bought on promotion, per regulated category and flag."""
+    inputs = Inputs(spark, data_dir)
+    lines = spend_lines(inputs.t, "promcode").withColumn("on_promotion", on_promotion()).where("on_promotion IS NOT NULL")
+    per_product = flagged_spend(inputs.t, lines, "on_promotion")
+    joined = per_product.join(product_categories(inputs), F.col("prodcode") == F.col("__cp"))
+    out = joined.groupBy("category", F.col("flag").cast("int").alias("hfss")).agg(
+        total(F.col("ws")).alias("weighted_spend"), total(F.when(F.col("on_promotion"), F.col("ws"))).alias("promo_spend")
+    )
+    return out.withColumn("promo_share", F.col("promo_spend") / F.nullif("weighted_spend", F.lit(0.0)))
+
+
+def household_hfss_trend(spark: SparkSession, data_dir: str, first: int = 2022, second: int = 2023) -> DataFrame:
+    """Change of each household's weighted HFSS spend share between two years,
+    for the households in both years' panels; null without scored spend in both."""
+    t = PanelTables(spark, data_dir)
+    listed = t.panel_households.where(F.col("panel_id").isNotNull() & F.col("panel_year").isin(first, second))
+    both = listed.groupBy("panel_id").agg(F.count_distinct("panel_year").alias("years")).where("years = 2")
+    spend = flagged_spend(t, spend_lines(t), "year", "hhdnum").where(F.col("flag").isNotNull())
+    shares = spend.groupBy("hhdnum").agg(*[
+        (total(F.when((F.col("year") == y) & (F.col("flag") == 1), F.col("ws"))) / F.nullif(total(F.when(F.col("year") == y, F.col("ws"))), F.lit(0.0)))
+        .alias(f"share_{y}")
+        for y in (first, second)
+    ])
+    change = F.round(F.col(f"share_{second}") - F.col(f"share_{first}"), 6)
+    return both.join(shares, F.col("panel_id") == F.col("hhdnum"), "left").select(
+        "panel_id", f"share_{first}", f"share_{second}", change.alias("change")
+    )
+
+
+def publishable_cells(spend: DataFrame, categories: DataFrame, min_households: int) -> DataFrame:
+    """Cells and totals of ``publishable_hfss_spend`` from spend per year, household
+    and product and the categories of products."""
+    # A null category stands for the total, which counts a product once.
+    listed = categories.groupBy("__cp").agg(F.collect_set("category").alias("of_product"))
+    with_total = F.explode(F.array_append("of_product", F.lit(None).cast("string")))
+    rows = spend.join(listed, F.col("prodcode") == F.col("__cp")).withColumn("category", with_total)
+    flag, ws = F.col("flag"), F.col("ws")
+    households = rows.groupBy("year", "region", "hhdnum", "category").agg(
+        total(ws).alias("ws"), total(F.when(flag.isNotNull(), ws)).alias("scored"), total(F.when(flag == 1, ws)).alias("hfss")
+    )
+    # A household has one region a year, so each is one row of any cell.
+    year, region, category = F.col("year"), F.col("region"), F.col("category")
+    cells = households.groupingSets([[year, region, category], [year, category]], year, region, category).agg(
+        (F.grouping("region") == 1).alias("all_regions"), F.count(F.lit(1)).alias("n"),
+        F.sum("ws").alias("ws"), F.sum("scored").alias("scored"), F.sum("hfss").alias("hfss"),
+    )
+    shown = F.col("n") >= min_households
+    return cells.select(
+        "year", "all_regions", "region", category.isNull().alias("all_categories"), "category", (~shown).alias("hidden"),
+        F.when(shown, F.col("n")).alias("households"), F.when(shown, F.col("ws")).alias("weighted_spend"),
+        F.when(shown, F.col("hfss") / F.nullif("scored", F.lit(0.0))).alias("hfss_share"),
+    )
+
+
+def publishable_hfss_spend(spark: SparkSession, data_dir: str, min_households: int = 10) -> DataFrame:
+    """HFSS spend share by year, region and regulated category with all totals;
+    cells that rest on fewer than ``min_households`` households are hidden."""
+    inputs = Inputs(spark, data_dir)
+    return publishable_cells(regional_spend(inputs.t), product_categories(inputs), min_households)
+
+
 def household_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per household and year: lines, active weeks, products, packs and spend."""
     t = PanelTables(spark, data_dir)
@@ -281,20 +351,15 @@ def weekly_panel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_products_2023(spark: SparkSession, data_dir: str, year: int = 2023, previous: int = 2022) -> DataFrame:
     """Products bought by panel households in ``year`` but not in ``previous``."""
     t = PanelTables(spark, data_dir)
-    lines = linked_lines(t, ("prodcode", "weeknum")).where(F.col("prodcode").isNotNull())
-    before = lines.where(F.col("year") == previous).select(F.col("prodcode").alias("__old")).distinct()
-    # Reduce the year's lines to product grain first, so the anti join sees
-    # one row per product however many lines a popular product has.
-    agg = (
-        lines.where(F.col("year") == year)
-        .groupBy("prodcode")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines"),
-            F.count_distinct("hhdnum").cast("bigint").alias("households"),
-            F.min("weeknum").alias("first_week"),
-        )
-    )
-    fresh = agg.join(before, F.col("prodcode") == F.col("__old"), "left_anti")
+    lines = linked_lines(t, ("prodcode", "weeknum")).where(F.col("prodcode").isNotNull() & F.col("year").isin(year, previous))
+    # Per household first: then each buyer is one row and nobody is counted twice.
+    buyers = lines.groupBy("year", "prodcode", "hhdnum").agg(F.count(F.lit(1)).alias("lines"), F.min("weeknum").alias("first_week"))
+    fresh = buyers.groupBy("prodcode").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).cast("bigint").alias("households"),
+        F.min("first_week").alias("first_week"),
+        F.min("year").alias("first_year"),
+    ).where(F.col("first_year") == year)
     return with_flag(fresh, t).select("prodcode", "lines", "households", "first_week", F.col("flag").alias("hfss"))
 
 
@@ -354,6 +419,7 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     purchase and more purchases count, and a product is compared only with
     itself.  Products without both kinds of weeks in a year are left out."""
     t = PanelTables(spark, data_dir)
-    lines = flagged_lines(t, ("promcode", "pcksbought", "weeknum")).withColumn("on_promotion", on_promotion())
+    lines = linked_lines(t, ("prodcode", "grossupfact", "promcode", "pcksbought", "weeknum")).withColumn("on_promotion", on_promotion())
     lines = lines.where("on_promotion is not null and prodcode is not null and weeknum is not null and pcksbought is not null")
-    return uplift_by_flag(lines.withColumn("packs", F.col("pcksbought") * F.col("grossupfact")))
+    weeks = lines.groupBy("year", "prodcode", "weeknum", "on_promotion").agg(F.sum(F.col("pcksbought") * F.col("grossupfact")).alias("packs"))
+    return uplift_by_flag(with_flag(weeks, t))

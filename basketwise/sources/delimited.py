@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from basketwise.functions.text import clean_text
+from basketwise.sources.text_files import POSITION, with_positions
 
 PANEL_TEXT_COLUMNS = ("region", "income_band", "life_stage")
 NAMES_TEXT_COLUMNS = ("vf_title", "long_desc")
@@ -60,6 +61,31 @@ def read_delimited(
     return raw.select(*cols)
 
 
+def read_by_header(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    headers: dict[str, str] | None = None,
+    keep_blank: bool = False,
+    positions: bool = False,
+) -> DataFrame:
+    """Read comma-separated text whose header gives the order of the columns.
+
+    ``schema`` lists the wanted columns; ``headers`` names those that the file
+    calls otherwise (upper and lower case are the same).  Values are cleaned
+    as in ``read_delimited``.  With ``positions`` each row keeps its place in
+    the file for ``number_lines``."""
+    raw = spark.read.options(header=True, quote='"', escape='"').csv(path)
+    raw = with_positions(raw) if positions else raw
+    columns = []
+    for f in StructType.fromDDL(schema).fields:
+        value = F.coalesce(F.col((headers or {}).get(f.name, f.name)), F.lit(""))
+        is_text = isinstance(f.dataType, StringType)
+        cleaned = clean_text(value, keep_blank=keep_blank and is_text)
+        columns.append((cleaned if is_text else cleaned.try_cast(f.dataType)).alias(f.name))
+    return raw.select(*columns, *(POSITION if positions else ()))
+
+
 def clean_panel(panel: DataFrame) -> DataFrame:
     """The household panel as a delimited-text reader gives it: text columns
     trimmed, blank and ``NA`` as missing; numbers and row repeats unchanged."""
