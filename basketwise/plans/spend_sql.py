@@ -205,3 +205,76 @@ WHERE k.year = 2023 AND k.prodcode IS NOT NULL
 GROUP BY k.prodcode
 """
 )
+
+CATEGORY_PROMO_MIX_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + ","
+    + CATALOGUE_BODY_CTE
+    + """,
+cats AS (SELECT DISTINCT product, category FROM catalogue WHERE product IS NOT NULL)
+SELECT c.category, f.flag AS hfss, coalesce(sum(f.ws), 0.0) AS weighted_spend,
+    coalesce(sum(f.ws) FILTER (WHERE NOT regexp_full_match(f.promcode, '0+')), 0.0) AS promo_spend,
+    coalesce(sum(f.ws) FILTER (WHERE NOT regexp_full_match(f.promcode, '0+')), 0.0)
+        / nullif(coalesce(sum(f.ws), 0.0), 0.0) AS promo_share
+FROM flagged f JOIN cats c ON c.product = f.prodcode
+WHERE f.promcode IS NOT NULL
+GROUP BY c.category, f.flag
+"""
+)
+
+HOUSEHOLD_HFSS_TREND_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + """,
+shares AS (
+    SELECT hhdnum, year, coalesce(sum(ws) FILTER (WHERE flag = 1), 0.0) / nullif(sum(ws), 0.0) AS share
+    FROM flagged WHERE flag IS NOT NULL GROUP BY hhdnum, year
+),
+stayed AS (
+    SELECT panel_id FROM panel_households WHERE panel_id IS NOT NULL AND panel_year = 2022
+    INTERSECT
+    SELECT panel_id FROM panel_households WHERE panel_year = 2023
+)
+SELECT p.panel_id, a.share AS share_2022, b.share AS share_2023, round(b.share - a.share, 6) AS change
+FROM stayed p
+LEFT JOIN shares a ON a.hhdnum = p.panel_id AND a.year = 2022
+LEFT JOIN shares b ON b.hhdnum = p.panel_id AND b.year = 2023
+"""
+)
+
+PUBLISHABLE_HFSS_SPEND_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + ","
+    + CATALOGUE_BODY_CTE
+    + """,
+cats AS (SELECT DISTINCT product, category FROM catalogue WHERE product IS NOT NULL),
+regions AS (
+    SELECT panel_year, panel_id, min(CASE WHEN trim(region) <> '' THEN trim(region) END) AS region
+    FROM panel_households WHERE panel_id IS NOT NULL GROUP BY panel_year, panel_id
+),
+placed AS (SELECT f.*, r.region FROM flagged f LEFT JOIN regions r ON r.panel_year = f.year AND r.panel_id = f.hhdnum),
+rows AS (
+    SELECT p.*, c.category, false AS all_categories FROM placed p JOIN cats c ON c.product = p.prodcode
+    UNION ALL
+    SELECT p.*, NULL, true FROM placed p WHERE p.prodcode IN (SELECT product FROM cats)
+),
+both_ways AS (
+    SELECT *, false AS all_regions FROM rows
+    UNION ALL
+    SELECT * REPLACE (NULL AS region), true FROM rows
+),
+cells AS (
+    SELECT year, all_regions, region, all_categories, category, count(DISTINCT hhdnum) AS n, """
+    + SHARE_MEASURES
+    + """
+    FROM both_ways GROUP BY ALL
+)
+SELECT year, all_regions, region, all_categories, category, n < 10 AS hidden,
+    CASE WHEN n >= 10 THEN n END AS households,
+    CASE WHEN n >= 10 THEN weighted_spend END AS weighted_spend,
+    CASE WHEN n >= 10 THEN hfss_share END AS hfss_share
+FROM cells
+"""
+)

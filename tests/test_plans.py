@@ -36,6 +36,9 @@ JOBS = [
     spend.household_purchase_summary,
     spend.weekly_panel_activity,
     spend.new_products_2023,
+    spend.category_promo_mix,
+    spend.household_hfss_trend,
+    spend.publishable_hfss_spend,
     spend.approx_households_per_product,
     spend.approx_spend_quantiles_by_market,
     spend.shop_group_hfss_share,
@@ -105,3 +108,19 @@ def test_command_line_lists_every_job():
     registry = jobs()
     assert {"hfss_audit_run", "purchase_linkage_run", "clean_panel", "strip_pack_size"} <= set(registry)
     assert len(registry) >= 60
+
+
+def test_lines_are_summed_before_they_meet_the_flags(spark, data_root, monkeypatch):
+    """Without any broadcast, only sums per product are shuffled by product."""
+    monkeypatch.setattr("basketwise.plans.common.scores_small", lambda t: False)
+    for job in (spend.hfss_spend_share_by_year, spend.hfss_promo_share, spend.brand_spend_share, spend.promotion_uplift):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        above_the_join = plan[plan.index("Join LeftOuter"):].splitlines()[1]
+        assert "Aggregate" in above_the_join, job.__name__
+
+
+def test_lines_are_deduplicated_without_sorting(spark, data_root):
+    from basketwise.plans.common import distinct_lines
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/purchase_lines.parquet")
+    assert "SortAggregate" not in _plan(distinct_lines(lines))
