@@ -2,12 +2,8 @@
 so they stay inside whole-stage code generation."""
 
 from basketwise.functions.numeric import (
-    parse_date,
-    parse_decimal,
-    parse_integer,
     percent,
     round_half_even,
-    safe_ratio,
 )
 from basketwise.functions.sets import (
     concat_key,
@@ -29,12 +25,8 @@ __all__ = [
     "concat_key",
     "in_values",
     "not_in_values",
-    "parse_date",
-    "parse_decimal",
-    "parse_integer",
     "percent",
     "recode_values",
     "round_half_even",
-    "safe_ratio",
     "strip_pack_size",
 ]

@@ -1,7 +1,6 @@
-"""Numeric parsing and rounding expressions.
+"""Patterns of numbers and dates in delivered text, and rounding expressions.
 
-Parsing never fails: text that is not a number of the expected form gives
-null, which is what the delivered files need (ANSI casts would raise)."""
+Text is converted only where its pattern matches, so other text gives null."""
 
 from __future__ import annotations
 
@@ -17,30 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_integer(c: Column | str, type_name: str = "bigint") -> Column:
-    """Optional sign and digits only ('002437' gives 2437); else null."""
-    s = _col(c)
-    return F.when(s.rlike(INTEGER_TEXT), s.try_cast(type_name))
-
-
-def parse_decimal(c: Column | str) -> Column:
-    """A plain decimal number ('1', '1.', '2.50', '.5') as double; else null."""
-    s = _col(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
-
-
-def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """A calendar date written yyyy-mm-dd; anything else (including
-    impossible dates such as 2023-02-30) gives null."""
-    s = _col(c)
-    return F.when(s.rlike(DATE_TEXT), F.try_to_date(s, fmt))
-
-
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """num / den as double, null when the denominator is 0 or null."""
-    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-
-
 def percent(num: Column | str, den: Column | str) -> Column:
     """100 × num / den in doubles, null when den is 0 or null."""
     return F.try_divide(F.lit(100.0) * _col(num).cast("double"), _col(den).cast("double"))

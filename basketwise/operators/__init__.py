@@ -2,7 +2,6 @@
 
 from basketwise.operators.dedup import (
     adjacent_conflicts,
-    count_copies,
     distinct_keep_first,
     duplicate_groups,
     group_conflicts,
@@ -16,14 +15,11 @@ from basketwise.operators.joins import (
     membership_flag,
 )
 from basketwise.operators.rules import match_most_specific_rule, unmatched_rules
-from basketwise.operators.setops import count_distinct_rows, multiset_difference, orphan_keys
 from basketwise.operators.summaries import dense_crosstab, flag_share_by, frequency_table
 
 __all__ = [
     "adjacent_conflicts",
     "broadcast_if",
-    "count_copies",
-    "count_distinct_rows",
     "decode_codes",
     "dense_crosstab",
     "distinct_keep_first",
@@ -35,8 +31,6 @@ __all__ = [
     "latest_per_key",
     "match_most_specific_rule",
     "membership_flag",
-    "multiset_difference",
     "ordered",
-    "orphan_keys",
     "unmatched_rules",
 ]

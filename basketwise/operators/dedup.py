@@ -63,11 +63,6 @@ def distinct_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def count_copies(df: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
-    """Distinct rows of ``columns`` (null as a value) with their count."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
-
-
 def duplicate_groups(df: DataFrame, key: str, skip_blank: bool = True) -> DataFrame:
     """Rows whose ``key`` occurs more than once; null keys, and blank ones
     with ``skip_blank``, are left out."""

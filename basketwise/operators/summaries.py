@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.numeric import percent, round_half_even
@@ -18,27 +18,16 @@ def dense_crosstab(df: DataFrame, row: str, col: str, freq: str = "freq", pct: s
 
     Rows and columns are the non-null values present; an empty cell is 0.
     ``pct`` is the cell as a whole-number percentage of its row, halves to
-    even.  The wide table comes from ``pivot`` (whose distinct column values
-    are few), and ``unpivot`` brings it back to one row per cell, so no
-    cross join is needed."""
-    base = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(row, col)
-    col_type = df.schema[col].dataType
-    wide = base.groupBy(row).pivot(col).count()
-    value_cols = [c for c in wide.columns if c != row]
-    if not value_cols:
-        return base.select(
-            F.col(row), F.col(col), F.lit(0).cast("bigint").alias(freq), F.lit(None).cast("double").alias(pct)
-        ).where(F.lit(False))
-    wide = wide.fillna(0, subset=value_cols)
-    long = wide.unpivot([row], value_cols, "__level", freq)
-    long = long.withColumn(col, F.col("__level").cast(col_type)).drop("__level")
-    total = F.sum(freq).over(Window.partitionBy(row))
-    return long.select(
-        F.col(row),
-        F.col(col),
-        F.col(freq).cast("bigint").alias(freq),
-        round_half_even(percent(F.col(freq), total), 0).alias(pct),
+    even.  Everything comes from one count per cell that occurs; the column
+    values present are few and reach each row as one list."""
+    counts = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias("__n"))
+    levels = counts.agg(F.collect_set(col)).scalar()
+    rows = counts.groupBy(row).agg(
+        F.map_from_entries(F.collect_list(F.struct(col, "__n"))).alias("__cells"), F.sum("__n").alias("__total")
     )
+    cells = rows.select("*", F.explode(levels).alias(col))
+    cells = cells.withColumn(freq, F.coalesce(F.try_element_at("__cells", F.col(col)), F.lit(0)).cast("bigint"))
+    return cells.select(row, col, freq, round_half_even(percent(freq, "__total"), 0).alias(pct))
 
 
 def flag_share_by(df: DataFrame, key: str, flag: str, name: str = "pct") -> DataFrame:

@@ -34,7 +34,7 @@ from basketwise.plans.common import (
     rules_small,
 )
 from basketwise.sources.delimited import read_names_keep_blank
-from basketwise.sources.sinks import csv_lines, write_text_file
+from basketwise.sources.sinks import csv_lines, write_csv_file, write_text_file
 from basketwise.sources.tables import PanelTables
 
 MASTER_COLUMNS = (
@@ -312,9 +312,8 @@ class Inputs:
         return listings, category_matches(listings, t.category_rules, rules_small(t))
 
 
-def _ordered_lines(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    rest = tuple(c for c in df.columns if c not in order)
-    return csv_lines(df, order + rest)
+def _full_order(df: DataFrame, order: tuple[str, ...]) -> tuple[str, ...]:
+    return order + tuple(c for c in df.columns if c not in order)
 
 
 class AuditRun(NamedTuple):
@@ -336,14 +335,15 @@ def run_hfss_audit(spark: SparkSession, inputs: Inputs, out_path: str) -> AuditR
     inputs.bought.write.mode("errorifexists").parquet(f"{out_path}/bought")
     inputs.use_bought(spark.read.parquet(f"{out_path}/bought"))
     conflicts_csv = f"{out_path}/flag_conflicts_csv"
-    write_text_file(_ordered_lines(flag_conflicts_of(inputs.bought), CONFLICT_ORDER), conflicts_csv)
+    conflicts = flag_conflicts_of(inputs.bought)
+    write_csv_file(conflicts, _full_order(conflicts, CONFLICT_ORDER), conflicts_csv)
     inputs.curated.write.mode("errorifexists").parquet(f"{out_path}/curated")
     curated = spark.read.parquet(f"{out_path}/curated")
     audit = audit_list_of(curated, t.excluded_products, exclusions_small(t))
     audit.write.mode("errorifexists").parquet(f"{out_path}/audit")
     audit = spark.read.parquet(f"{out_path}/audit")
     audit_csv = f"{out_path}/audit_csv"
-    write_text_file(_ordered_lines(audit, AUDIT_ORDER), audit_csv)
+    write_csv_file(audit, _full_order(audit, AUDIT_ORDER), audit_csv)
     flag_share_by(curated, "brand", "hfss").write.mode("errorifexists").parquet(f"{out_path}/brand_flag_share")
     return AuditRun(audit, curated, spark.read.parquet(f"{out_path}/brand_flag_share"), conflicts_csv, audit_csv)
 
@@ -378,7 +378,7 @@ def flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     conflicts = flag_conflicts_of(inputs.bought)
     conflicts.write.mode("errorifexists").parquet(f"{path}/table")
     stored = spark.read.parquet(f"{path}/table")
-    write_text_file(_ordered_lines(stored, CONFLICT_ORDER), f"{path}/csv")
+    write_csv_file(stored, _full_order(stored, CONFLICT_ORDER), f"{path}/csv")
     return stored
 
 
@@ -434,7 +434,7 @@ def export_audit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     t = inputs.t
     audit = audit_list_of(inputs.curated, t.excluded_products, exclusions_small(t))
-    lines = _ordered_lines(audit, AUDIT_ORDER)
+    lines = csv_lines(audit, _full_order(audit, AUDIT_ORDER))
     path = new_output_path(spark, "audit_csv")
     lines.write.mode("errorifexists").parquet(f"{path}/lines")
     stored = spark.read.parquet(f"{path}/lines")

@@ -46,11 +46,6 @@ def with_reason(lines: DataFrame, fields: tuple[str, ...] = CHECK_FIELDS, keep:
     return parsed.withColumn("reason", quarantine_reason())
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Lines failing a check (repeats kept) with the first failing reason."""
-    return with_reason(lines).where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "record")
-
-
 class ValidationRun(NamedTuple):
     valid: DataFrame
     quarantine: DataFrame

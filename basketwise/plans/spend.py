@@ -25,8 +25,8 @@ from basketwise.plans.common import (
 )
 from basketwise.sources.tables import PanelTables
 
-# Relative standard deviation of the distinct-household sketch.
-REACH_RSD = 0.01
+# Size of a distinct-household sketch: 2^13 cells give a standard error of about 1%.
+REACH_SKETCH_BITS = 13
 # Accuracy of the quantile sketch: rank error at most lines / accuracy.
 QUANTILE_ACCURACY = 1000
 TOP_PRODUCTS = 10
@@ -330,7 +330,7 @@ def household_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = linked_lines(t, ("weeknum", "prodcode", "pcksbought", "amtspent"))
     return lines.groupBy("year", "hhdnum").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("weeknum").cast("bigint").alias("weeks"),
+        F.size(F.collect_set("weeknum")).cast("bigint").alias("weeks"),  # few weeks a year
         F.count_distinct("prodcode").cast("bigint").alias("products"),
         total(F.col("pcksbought")).alias("packs"),
         total(F.col("amtspent")).alias("spend"),
@@ -364,13 +364,15 @@ def new_products_2023(spark: SparkSession, data_dir: str, year: int = 2023, prev
 
 
 def approx_households_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct buying households per product (HyperLogLog++),
-    one aggregation with map-side sketches instead of a distinct shuffle."""
+    """Approximate distinct buying households per product (HyperLogLog).
+
+    Sketches are merged map-side, with no shuffle of distinct pairs, and stay
+    small for products with few buyers."""
     t = PanelTables(spark, data_dir)
     # A repeated line adds no new household, so lines are not deduplicated.
     lines = linked_lines(t, ("prodcode",), distinct_positions=False).where(F.col("prodcode").isNotNull())
     return lines.groupBy("prodcode").agg(
-        F.approx_count_distinct("hhdnum", REACH_RSD).cast("bigint").alias("households")
+        F.hll_sketch_estimate(F.hll_sketch_agg("hhdnum", REACH_SKETCH_BITS)).cast("bigint").alias("households")
     )
 
 

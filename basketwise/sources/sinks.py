@@ -60,21 +60,38 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int = 1, name: str =
     )
 
 
-def csv_lines(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``(line_no, line)``: the header as line 1, then one CSV line per row
-    sorted by ``order`` (then by the remaining columns)."""
+def csv_line(df: DataFrame) -> Column:
+    """A row of ``df`` as one CSV line."""
     fields = []
     for f in df.schema.fields:
         if not isinstance(f.dataType, (StringType, NumericType)) and f.dataType.typeName() != "boolean":
             fields.append(csv_field(F.col(f.name).cast("string"), True))
         else:
             fields.append(csv_field(F.col(f.name), isinstance(f.dataType, StringType)))
-    body = number_rows(df, order, start=2).select("line_no", F.concat_ws(",", *fields).alias("line"))
+    return F.concat_ws(",", *fields)
+
+
+def csv_lines(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``(line_no, line)``: the header as line 1, then one CSV line per row
+    sorted by ``order`` (then by the remaining columns)."""
+    body = number_rows(df, order, start=2).select("line_no", csv_line(df).alias("line"))
     spark = df.sparkSession
     header = spark.createDataFrame([(1, csv_header(df.columns))], "line_no bigint, line string")
     return header.unionByName(body)
 
 
+def write_csv_file(df: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write ``df`` as one CSV file sorted by ``order``: the one task that must
+    write it sorts the rows, on disk where they exceed its memory."""
+    body = df.select("*", csv_line(df).alias("__line"), F.lit(1).alias("__part"))
+    header = df.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
+        F.lit(csv_header(df.columns)).alias("__line"), F.lit(0).alias("__part"),
+    )
+    rows = header.unionByName(body).repartition(1).sortWithinPartitions("__part", *ordered(order))
+    rows.select("__line").write.mode("errorifexists").text(path)
+
+
 def write_text_file(lines: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``(line_no, line)`` rows as text in line order.
 
@@ -87,12 +104,3 @@ def write_text_file(lines: DataFrame, path: str, single_file: bool = True) -> No
     else:
         ordered_lines = lines.orderBy("line_no")
     ordered_lines.select("line").write.mode("errorifexists").text(path)
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store a stage as Parquet at a new ``path``; an existing path is an
-    error rather than being replaced, so no earlier result is ever removed."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

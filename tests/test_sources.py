@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -57,3 +58,14 @@ def test_csv_writer_in_parallel_parts_keeps_order(spark, scratch_dir):
         with open(f"{out}/{p}") as f:
             text.extend(f.read().splitlines())
     assert text == ["n,a"] + [f"{i},v{i}" for i in range(500)]
+
+
+def test_csv_file_has_its_header_first_and_rows_in_order(spark, scratch_dir):
+    from basketwise.sources.sinks import write_csv_file
+
+    rows = [(3, "c"), (None, 'say "x", y'), (1, None), (2, "")]
+    df = spark.createDataFrame(rows, "n int, s string").repartition(4)
+    write_csv_file(df, ("n", "s"), f"{scratch_dir}/csv")
+    (part,) = glob.glob(f"{scratch_dir}/csv/part-*")
+    with open(part) as f:
+        assert f.read().splitlines() == ["n,s", "1,NA", "2,", "3,c", 'NA,"say ""x"", y"']
