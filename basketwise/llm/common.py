@@ -53,12 +53,12 @@ def fold(parts: int, doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts, F.lit(-1))
 
 
-def text_slices(texts: Sequence[str]) -> Iterator[slice]:
-    """Consecutive slices of about ``SLICE_CHARS`` characters."""
+def text_slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[slice]:
+    """Consecutive slices of about ``chars`` characters."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield slice(start, i + 1)
             start, size = i + 1, 0
     if start < len(texts):
