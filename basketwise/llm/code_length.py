@@ -3,7 +3,7 @@
 Each byte is predicted as eight binary decisions.  For every context of 0 to
 ``ORDER`` preceding bytes and every decision there are counts of zeros and ones;
 a Krichevsky-Trofimov estimate turns them into a probability, and the weights of
-the context tree mix the estimates of all depths.
+the context tree, by the block probabilities of the same estimate, mix all depths.
 
 Counting and weighting the tree is distributed work that grows with the corpus.
 Byte sequences whose contexts end in the same ``SHARED`` bytes form a branch that
@@ -88,11 +88,15 @@ def corpus_counts(docs: DataFrame, learned: Column | None = None) -> DataFrame:
     return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function by Stirling's series, from ``x`` + 8 down."""
+    y = x + 8
+    return (y - 0.5) * np.log(y) - y + np.log(2 * np.pi) / 2 + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - sum(np.log(x + i) for i in range(8))
+
+
 def evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability of a node's decisions, each estimated from the others:
-    how well its estimate predicts once it is trained."""
-    total = np.maximum(zeros + ones, 1)
-    return sum(n * np.log(np.where(n > 0, n - 0.5, total) / total) for n in (zeros, ones))
+    """Krichevsky-Trofimov log probability of all of a node's decisions."""
+    return np.where(zeros + ones > 0, log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi), 0.0)
 
 
 class Level(NamedTuple):
