@@ -390,38 +390,51 @@ def approx_spend_quantiles_by_market(spark: SparkSession, data_dir: str) -> Data
 def uplift_by_flag(lines: DataFrame) -> DataFrame:
     """Uplift from ``(year, prodcode, flag, weeknum, on_promotion, packs)``
     lines, ``packs`` being weighted; see ``promotion_uplift``."""
-    promoted = F.col("promoted")
-    weeks = lines.groupBy("year", "prodcode", "flag", "weeknum").agg(
-        F.bool_or("on_promotion").alias("promoted"), total(F.col("packs")).alias("packs")
-    )
+    return uplift_of_weeks(weekly_packs(lines, "year", "prodcode", "flag", "weeknum"))
+
+
+def weekly_packs(lines: DataFrame, *keys: str) -> DataFrame:
+    """``packs`` by ``keys``, and the ``share`` of purchases on promotion."""
+    return lines.groupBy(*keys).agg((F.count_if("on_promotion") / F.count(F.lit(1))).alias("share"), total(F.col("packs")).alias("packs"))
+
+
+def uplift_of_weeks(weeks: DataFrame) -> DataFrame:
+    """Uplift from ``(year, prodcode, flag, weeknum, share, packs)`` rows."""
+    share = F.col("share")
     products = weeks.groupBy("year", "prodcode", "flag").agg(
-        F.count_if(promoted).alias("promo_weeks"),
-        F.count_if(~promoted).alias("base_weeks"),
-        total(F.when(promoted, F.col("packs"))).alias("promo_packs"),
-        total(F.when(~promoted, F.col("packs"))).alias("base_packs"),
-    )
-    both = products.where((F.col("promo_weeks") > 0) & (F.col("base_weeks") > 0))
-    expected = F.col("base_packs") / F.col("base_weeks") * F.col("promo_weeks")
-    out = both.groupBy("year", F.col("flag").cast("int").alias("hfss")).agg(
+        F.count_if(share > 0).alias("promo_weeks"),
+        F.count_if(share == 0).alias("base_weeks"),
+        F.sum("share").alias("shares"),
+        (F.max("share") > F.min("share")).alias("varied"),
+        F.regr_slope("packs", "share").alias("gain"),
+        F.regr_intercept("packs", "share").alias("base"),
+    )
+    expected = F.col("base") * F.col("promo_weeks")
+    out = products.where("varied").groupBy("year", F.col("flag").cast("int").alias("hfss")).agg(
         F.count(F.lit(1)).alias("products"),
         F.sum("promo_weeks").alias("promo_weeks"),
         F.sum("base_weeks").alias("base_weeks"),
-        total(F.col("promo_packs")).alias("promo_packs"),
-        total(expected).alias("expected_packs"),
+        F.round(total(expected + F.col("gain") * F.col("shares")), 9).alias("promo_packs"),
+        F.round(total(expected), 9).alias("expected_packs"),
+        total(F.col("gain") * F.col("promo_weeks")).alias("full_gain"),
     )
-    return out.withColumn("uplift", F.try_divide("promo_packs", "expected_packs") - 1)
+    return out.withColumns({
+        "uplift": F.try_divide("promo_packs", "expected_packs") - 1, "full_uplift": F.try_divide("full_gain", "expected_packs")
+    }).drop("full_gain")
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more is bought in promotion weeks, by year and HFSS flag.
 
-    A product's promotion weeks are those in which any household bought it on
-    promotion.  Its weighted packs in them are compared with what as many of
-    its other weeks give on average (``expected_packs``), so both more packs per
-    purchase and more purchases count, and a product is compared only with
-    itself.  Products without both kinds of weeks in a year are left out."""
+    A line is fitted to each product's weighted packs a week by the share of its
+    purchases that were on promotion.  ``promo_packs`` is what the lines give for
+    the weeks with promotions, ``expected_packs`` what they give for the same weeks
+    without any, and ``full_uplift`` is the uplift if all purchases were on
+    promotion.  So both more packs per purchase and more purchases count, a product
+    is compared only with itself, and it needs no week free of promotions.  Only
+    products whose share is the same in all weeks of a year tell nothing."""
     t = PanelTables(spark, data_dir)
     lines = linked_lines(t, ("prodcode", "grossupfact", "promcode", "pcksbought", "weeknum")).withColumn("on_promotion", on_promotion())
     lines = lines.where("on_promotion is not null and prodcode is not null and weeknum is not null and pcksbought is not null")
-    weeks = lines.groupBy("year", "prodcode", "weeknum", "on_promotion").agg(F.sum(F.col("pcksbought") * F.col("grossupfact")).alias("packs"))
-    return uplift_by_flag(with_flag(weeks, t))
+    weeks = weekly_packs(lines.withColumn("packs", F.col("pcksbought") * F.col("grossupfact")), "year", "prodcode", "weeknum")
+    return uplift_of_weeks(with_flag(weeks, t))

@@ -55,6 +55,17 @@ def test_promotion_uplift_by_hand(spark):
     assert math.isclose(got[1].uplift, 0.5) and math.isclose(got[0].uplift, 1.0)
 
 
+def test_promotion_uplift_of_a_product_promoted_every_week(spark):
+    # 10 packs a week without promotion and 20 if all are promoted; a quarter, half and
+    # three quarters of the purchases are.
+    rows = [(2023, 1, 1, week, i < week, (10 + 2.5 * week) / 4) for week in (1, 2, 3) for i in range(4)]
+    lines = spark.createDataFrame(rows, "year int, prodcode bigint, flag int, weeknum int, on_promotion boolean, packs double")
+    (got,) = spend.uplift_by_flag(lines).collect()
+    assert (got.products, got.promo_weeks, got.base_weeks) == (1, 3, 0)
+    assert math.isclose(got.promo_packs, 45) and math.isclose(got.expected_packs, 30)
+    assert math.isclose(got.uplift, 0.5) and math.isclose(got.full_uplift, 1.0)
+
+
 def test_promotion_uplift_runs_on_the_tables(spark, data_root):
     found = spend.promotion_uplift(spark, f"{data_root}/sf0.01").collect()
     assert {r.year for r in found} == {2022, 2023} and all(r.uplift > -1 for r in found)
