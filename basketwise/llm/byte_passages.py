@@ -76,7 +76,8 @@ class Shard:
 
     ``first`` and ``last`` are a unit's first and last window, ``anchor`` the hash of
     what they share, ``key`` a digest of the unit's text and ``document`` its place
-    in the shard."""
+    in the shard.  The upper half of a key comes from the anchor, but for windows that
+    are units of their own (``single``) because their anchor is ``hot``."""
 
     def __init__(self, ids: list, lengths: list[int], text: bytes, hot: np.ndarray | None = None):
         self.owners = np.array([LAST_ID if i is None else i for i in ids], np.int64)
@@ -95,20 +96,23 @@ class Shard:
         least = sliding_least(ranked, LENGTH - ANCHOR_BYTES + 1) if windows else ranked[:0]
         starts = self.stops - self.lengths
         cuts = np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, starts, np.maximum(starts, self.stops - LENGTH + 1)])
-        cuts = np.unique(cuts[cuts < windows])
+        cuts = np.sort(cuts[cuts < windows], kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         document = np.searchsorted(self.stops, cuts, "right")
         whole = cuts + LENGTH <= self.stops[document]
         self.first, self.last = cuts[whole], (np.append(cuts[1:], windows) - 1)[: len(cuts)][whole]
         self.anchor = grams[least[self.first] & LOW]
         self.document = document[whole]
+        self.single = np.zeros(len(self.first), bool)
         if hot is not None and len(hot):
-            size = np.where(np.isin(self.anchor, hot), self.last - self.first + 1, 1)
-            split = np.repeat(size > 1, size)
-            offset = np.arange(len(split)) - np.repeat(np.cumsum(size) - size, size)
-            self.first, self.last, self.anchor, self.document = (np.repeat(x, size) for x in (self.first, self.last, self.anchor, self.document))
+            single = np.isin(self.anchor, hot)
+            size = np.where(single, self.last - self.first + 1, 1)
+            offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            self.first, self.last, self.anchor, self.document, self.single = (np.repeat(x, size) for x in (self.first, self.last, self.anchor, self.document, single))
             self.first = self.first + offset
-            self.last = np.where(split, self.first, self.last)
-        self.key = mixed((sums[self.last + LENGTH] - sums[self.first]) * scale[self.first])
+            self.last = np.where(self.single, self.first, self.last)
+        digest = mixed((sums[self.last + LENGTH] - sums[self.first]) * scale[self.first])
+        self.key = np.where(self.single, digest, self.anchor << np.uint64(32) | digest >> np.uint64(32))
         self.owner = self.owners[self.document]
 
     def least_owner(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,10 +212,11 @@ def unit_rows(packed: DataFrame, anchors: DataFrame, buckets: int) -> DataFrame:
             asked = np.isin(_place(shard.anchor[place], buckets), _known(known, 1))
             key, place, owner = key[asked], place[asked], owner[asked]
             # Units with one anchor meet; single windows go by their own text.
-            single = np.isin(_place(shard.anchor[place], buckets), _known(known, 2))
+            single = shard.single[place]
             first, stop = shard.first[place], shard.last[place] + LENGTH
             for b, at in _by_bucket((np.where(single, key, shard.anchor[place]) >> np.uint64(32)) % np.uint64(buckets)):
                 text = b"".join([shard.data[x:y].tobytes() for x, y in zip(first[at], stop[at], strict=True)])
+                text = pa.compress(text, codec="zstd", asbytes=True)
                 rows.append((b, row["shard"], key[at], owner[at], (stop - first)[at].astype(np.uint8), text))
         return _table(UNITS, rows)
 
@@ -223,7 +228,9 @@ def repeated_windows(units: DataFrame) -> DataFrame:
 
     def work(table: pa.Table) -> pa.Table:
         key, owner, length = _joined(table["keys"], "<u8"), _joined(table["owners"], "<i8"), _joined(table["lengths"], "u1").astype(np.int64)
-        text, shard = _joined(table["text"], "u1"), np.repeat(table["shard"].to_numpy(), _sizes(table["keys"], 8))
+        shard = np.repeat(table["shard"].to_numpy(), _sizes(table["keys"], 8))
+        sizes = [int(np.frombuffer(x, "u1").sum()) for x in table["lengths"].to_pylist()]
+        text = np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(table["text"].to_pylist(), sizes, strict=True)), "u1")
         # Units that several shards have are compared once.
         order = np.lexsort((owner, key))
         new = np.append(True, key[order][1:] != key[order][:-1])[: len(order)]
@@ -231,17 +238,23 @@ def repeated_windows(units: DataFrame) -> DataFrame:
         unit = np.empty(len(key), np.int64)
         unit[order] = np.cumsum(new) - 1
         start = np.cumsum(length) - length
+        # A unit without another of its anchor shares no window; its first owner is the answer.
+        anchor = key[lead] >> np.uint64(32)
+        other = np.append(True, anchor[1:] != anchor[:-1])
+        alone = np.flatnonzero(other & np.append(other[1:], True))
         size = length[lead]
-        parts, at, done = [], np.cumsum(size) // ARRAY_BYTES, 0
-        for p in np.unique(at):
-            part = lead[at == p]
+        string, window = [np.repeat(alone, 2)], [np.column_stack([0 * alone, size[alone] - LENGTH]).ravel()]
+        least = [owner[lead][string[0]]]
+        compared = np.setdiff1d(np.arange(len(lead)), alone, assume_unique=True)
+        parts, numbers = [], np.split(compared, np.flatnonzero(np.diff(np.cumsum(size[compared]) // ARRAY_BYTES)) + 1)
+        for part in (lead[n] for n in numbers):
             inside = np.repeat(start[part] - np.cumsum(length[part]) + length[part], length[part]) + np.arange(length[part].sum())
-            parts.append((Passages(text[inside], length[part], owner[part], LENGTH), done))
-            done += len(part)
-        merge_least([p for p, _ in parts])
-        least = np.concatenate([p.least[p.number] for p, _ in parts])
-        string = np.concatenate([p.string + n for p, n in parts])
-        window = np.concatenate([p.window for p, _ in parts])
+            parts.append(Passages(text[inside], length[part], owner[part], LENGTH))
+        merge_least(parts)
+        string = np.concatenate([*string, *(n[p.string] for p, n in zip(parts, numbers, strict=True))])
+        window, least = np.concatenate([*window, *(p.window for p in parts)]), np.concatenate([*least, *(p.least[p.number] for p in parts)])
+        order = np.argsort(string, kind="stable")
+        string, window, least = string[order], window[order], least[order]
         # Neighbouring windows with one answer as one range.
         cut = np.flatnonzero(np.append(True, (string[1:] != string[:-1]) | (least[1:] != least[:-1])))
         first, last = window[cut], window[np.append(cut[1:], len(window)) - 1]

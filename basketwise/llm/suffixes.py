@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 FIRST = 7  # bytes that the first sort compares
-CHAINS = 4096  # common prefixes are followed from so many places at a time
+CHAINS = 16384  # common prefixes are followed from so many places at a time
 
 
 class SuffixArray:
@@ -28,11 +28,13 @@ class SuffixArray:
     def _sorted(self) -> np.ndarray:
         """Refinement by Larsson and Sadakane: suffixes that agree so far are sorted by
         the rank of what follows, and what is told apart is not sorted again."""
-        key = np.minimum(self.left, FIRST).astype(np.uint64)
-        padded = np.concatenate([self.text, np.full(FIRST, -1, np.int16)])
-        for i in range(FIRST):
-            byte = np.where(self.left > i, padded[i : len(self.text) + i], 0).astype(np.uint64)
-            key |= byte << np.uint64(8 * (FIRST - i))
+        one = np.concatenate([self.text, np.zeros(FIRST, np.int16)]).astype(np.uint8).astype(np.uint64)
+        two = one[:-1] << np.uint64(8) | one[1:]
+        four = two[:-2] << np.uint64(16) | two[2:]
+        seven = four[:-4] << np.uint64(32) | four[3:-1] << np.uint64(8)  # the fourth byte is in both
+        inside = np.minimum(self.left, FIRST)
+        masks = np.array([(1 << 64) - (1 << 64 - 8 * i) for i in range(FIRST + 1)], np.uint64)
+        key = seven[: len(inside)] & masks[inside] | inside.astype(np.uint64)
         order = np.argsort(key, kind="stable")
         new = np.ones(len(order), bool)
         new[1:] = (key[order][1:] != key[order][:-1]) | (self.left[order][1:] < FIRST)
@@ -56,9 +58,9 @@ class SuffixArray:
         """Of each place, how many bytes its suffix shares with the one before it in
         order.  By Kasai's rule the number falls by at most one from place to place,
         so it is followed through the text, here from many places at a time."""
-        before = np.full(len(self.text), -1)
+        before = np.full(len(self.text), -1, np.int32)
         before[self.order[1:]] = self.order[:-1]
-        found = np.zeros(len(self.text), np.int64)
+        found = np.zeros(len(self.text), np.int32)
         step = max(1, -(-len(self.text) // CHAINS))
         at = np.arange(0, len(self.text), step)
         stop = np.minimum(at + step, len(self.text))
