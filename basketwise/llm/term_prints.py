@@ -10,9 +10,14 @@ much two documents have in common.
 Parts come in several sizes, since a part tells most when it holds one or two
 of a document's terms; ``likeness`` goes by the size that tells most.
 
-Document frequencies are counted for all terms of all documents in ``BUCKETS``
-hashed counters, so the lexicon is a bit map of fixed size that travels with the
-plan, and no term is joined to it.
+Document frequencies are counted for every term.  Only so many terms can be in more
+than a given part of all documents, so the lexicon stays small however many
+documents there are, and a bit map of it travels with the plan.
+
+Where lexicon terms are but a few of a document's, as in a text that very many
+documents hold, they say nothing about the rest.  So all terms are hashed in the
+same way beside them, and two documents are compared by lexicon terms only if
+these say enough about both.
 """
 
 from __future__ import annotations
@@ -24,10 +29,10 @@ from pyspark.sql import functions as F
 from basketwise.llm.common import documents, keyed_texts, same_row, stored
 from basketwise.sources.sinks import number_rows
 
-BUCKETS = 1 << 20
 BAND = (1e-4, 0.02)  # part of all documents that a lexicon term is in
-FEW_TERMS = 5  # with fewer lexicon terms, a document is known by all its terms
-SIZES = (8, 24, 72, 216, 648, 1944)  # a part holds one lexicon term in so many
+TELLING = 0.25  # part of a document's terms that must be in the lexicon to speak for it
+BITS_PER_TERM = 16  # of the bit map; one term in so many passes for a lexicon term
+SIZES = (8, 24, 72, 216, 648, 1944)  # a part holds one term in so many
 PARTS = 8  # of each size
 
 NO_TERMS = 42  # what the hash function makes of an empty array
@@ -41,50 +46,52 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
-def _bucket(term: Column) -> Column:
-    return F.pmod(term, F.lit(BUCKETS)).cast("int")
-
-
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Column:
-    """Bit map of the buckets whose document frequency lies in ``band``, as a
-    constant array of 64-bit words; a term in one document only is never in."""
+    """Bit map of the terms whose document frequency lies in ``band``, as a constant
+    array of 64-bit words; a term in one document only is never in.
+
+    Documents have so many terms on average; at most that number divided by the
+    band's lower end are in the lexicon."""
     total = docs.count()
-    found = docs.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), _bucket))).alias("bucket"))
-    inside = found.groupBy("bucket").count().where(F.col("count").between(max(2.0, band[0] * total), max(2.0, band[1] * total)))
-    bits = np.zeros(BUCKETS, np.uint8)
-    bits[inside.select("bucket").toArrow()["bucket"].to_numpy()] = 1  # BUCKETS rows at most
+    counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
+    inside = counts.where(F.col("count").between(max(2.0, band[0] * total), max(2.0, band[1] * total)))
+    found = inside.select("term").toArrow()["term"].to_numpy()
+    size = 1 << max(6, int(BITS_PER_TERM * len(found)).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[found % size] = 1
     words = np.packbits(bits, bitorder="little").view("<i8")
     return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
 
 
-def lexicon_terms(text: Column, known: Column) -> Column:
-    """Sorted distinct terms of the lexicon, or all terms if they are too few."""
+def in_lexicon(term: Column, known: Column) -> Column:
+    place = F.pmod(term, F.size(known).cast("bigint") * 64)
+    return F.getbit(F.get(known, F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
 
-    def in_lexicon(term: Column) -> Column:
-        return F.getbit(F.get(known, F.shiftright(_bucket(term), 6)), _bucket(term).bitwiseAND(63)) == 1
 
-    every = F.struct(F.array_sort(terms(text)).alias("every"))
-    split = F.transform(F.array(every), lambda x: F.struct(x["every"].alias("every"), F.filter(x["every"], in_lexicon).alias("chosen")))
-    return F.get(F.transform(split, lambda x: F.when(F.size(x["chosen"]) >= FEW_TERMS, x["chosen"]).otherwise(x["every"])), 0)
+def with_part_hashes(docs: DataFrame, found: str, name: str) -> DataFrame:
+    """Add ``name``: one 32-bit hash of the sorted terms ``found`` in each part, null
+    where none is."""
 
+    def of_size(size: int) -> Column:
+        return F.filter(found, lambda t: F.pmod(t, F.lit(size)) < PARTS)
 
-def part_hashes(found: Column) -> Column:
-    """One 32-bit hash for each part of the lexicon; null where no term is in it."""
+    numbered = docs.withColumns({f"__{size}": of_size(size) for size in SIZES})
 
     def of_part(size: int, part: int) -> Column:
-        own = F.filter(found, lambda t: F.pmod(t, F.lit(size)) == part)
+        own = F.filter(f"__{size}", lambda t: F.pmod(t, F.lit(size)) == part)
         return F.shiftright(F.nullif(F.xxhash64(own), F.lit(NO_TERMS)), 32).cast("int")
 
-    return F.array(*[of_part(size, part) for size in SIZES for part in range(PARTS)])
+    hashes = F.array(*[of_part(size, part) for size in SIZES for part in range(PARTS)])
+    return numbered.withColumn(name, hashes).drop(*[f"__{size}" for size in SIZES])
 
 
-def printed(hashes: Column) -> Column:
-    """Fingerprint as text: eight hex digits a part, or a dash."""
-    digits = F.transform(hashes, lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), F.lit("-")))
+def printed(prints: Column) -> Column:
+    """Fingerprint as text: eight hex digits a part, or a dash; lexicon terms first."""
+    digits = F.transform(F.concat(prints["chosen"], prints["every"]), lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), F.lit("-")))
     return F.array_join(digits, ":")
 
 
-def likeness(a: Column, b: Column) -> Column:
+def equal_parts(a: Column, b: Column) -> Column:
     """Share of equal hashes, 0 to 1, among parts of the size that tells most:
     at least half of that size's parts must hold a term of either document."""
     found = []
@@ -93,12 +100,23 @@ def likeness(a: Column, b: Column) -> Column:
         equal = sum((F.coalesce(x == y, F.lit(False)).cast("int") for x, y in pairs), F.lit(0))
         used = sum(((x.isNotNull() | y.isNotNull()).cast("int") for x, y in pairs), F.lit(0))
         found.append(F.when(used >= PARTS // 2, equal / used))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.greatest(*found), F.lit(0.0)))
+    return F.coalesce(F.greatest(*found), F.lit(0.0))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """How much two fingerprints have in common, 0 to 1."""
+    by_lexicon = a["telling"] & b["telling"]
+    return F.when(a == b, 1.0).when(by_lexicon, equal_parts(a["chosen"], b["chosen"])).otherwise(equal_parts(a["every"], b["every"]))
 
 
-def fingerprints(docs: DataFrame, known: Column) -> DataFrame:
-    """``docs`` with ``hashes`` of its ``text`` by the lexicon ``known``."""
-    return docs.withColumn("found", lexicon_terms(F.col("text"), known)).withColumn("hashes", part_hashes(F.col("found"))).drop("found")
+def with_fingerprints(docs: DataFrame, known: Column, name: str) -> DataFrame:
+    """``docs`` with the fingerprint ``name`` of its ``text`` by the lexicon ``known``:
+    hashes of its lexicon terms (``chosen``) and of all (``every``), and whether the
+    first are ``telling``."""
+    docs = docs.withColumn("__every", F.array_sort(terms(F.col("text")))).withColumn("__chosen", F.filter("__every", lambda t: in_lexicon(t, known)))
+    docs = with_part_hashes(with_part_hashes(docs, "__chosen", "__a"), "__every", "__b")
+    telling = F.size("__chosen") >= F.size("__every") * TELLING
+    return docs.withColumn(name, F.struct(F.col("__a").alias("chosen"), F.col("__b").alias("every"), telling.alias("telling"))).drop("__every", "__chosen", "__a", "__b")
 
 
 def with_edits(docs: DataFrame) -> DataFrame:
@@ -130,13 +148,13 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
     """
     docs = keyed_texts(docs)
     known = lexicon(docs)
-    own = fingerprints(with_edits(docs), known)
-    edits = own.select(*ROW, "place", "next_place", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "hashes", F.col("edited").alias("text"))
-    both = stored(fingerprints(edits.withColumnRenamed("hashes", "own"), known).drop("text"), "term_fingerprints")
+    own = with_fingerprints(with_edits(docs), known, "own")
+    edits = own.select(*ROW, "place", "next_place", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", F.col("edited").alias("text"))
+    both = stored(with_fingerprints(edits, known, "changed").drop("text"), "term_fingerprints")
     following = both.select(F.col("place").alias("next_place"), F.col("own").alias("next_own")).dropDuplicates(["next_place"])
     return both.join(following, "next_place").select(
-        "doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"), printed(F.col("hashes")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("hashes")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+        "doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"), printed(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"),
     )
 
 
