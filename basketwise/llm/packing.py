@@ -27,7 +27,7 @@ from basketwise.llm.common import documents, stored, whole_text
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"  # a tokenizer (.json) with its merge ranks alone (.tiktoken)
 SHARD_PIECES = 20_000
 CACHED_WORDS = 400_000
 
@@ -52,12 +52,16 @@ class TokenBytes(dict):
     """Ids of a word after a space, as little-endian 32-bit numbers.
 
     Text splits at single spaces between other characters whatever stands
-    around them, so words can be tokenised one by one and remembered."""
+    around them, so words can be tokenised one by one and remembered.  Texts that
+    hold one of the tokenizer's added tokens go through the tokenizer as a whole."""
 
     def __init__(self, vocabulary: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
-        with open(vocabulary, "rb") as f:
+        self.tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(f"{vocabulary}.tiktoken", "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
@@ -68,6 +72,8 @@ class TokenBytes(dict):
         return ids
 
     def of_text(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         first, *words = text.split(" ")
         if "" in words[:-1] or any(w[:1].isspace() or w[-1:].isspace() for w in words) or first[-1:].isspace():
             return np.array(self.encode(text), dtype="<u4").tobytes()
