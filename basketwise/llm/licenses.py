@@ -29,20 +29,40 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Phrases that name a license wherever they stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices in common use, with their labels.
+# Notices in common use: label, text, and the words in it that tell it from its like.
 TEMPLATES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("lgpl", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "hereby granted"),
+    ("agpl-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3", "either version 3"),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3", "License, version 3"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0"),
+    ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ""),
+    ("bsl-1.0", "Distributed under the Boost Software License, Version 1.0", "License, Version 1.0"),
+    ("cc0-1.0", "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this work to the public domain", "neighboring rights"),
+    ("cc-by-3.0", "licensed under a Creative Commons Attribution 3.0 Unported License", "Attribution 3.0"),
+    ("cc-by-3.0", "Licensed under CC BY 3.0", "CC BY 3.0"),
+    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", "Attribution 4.0"),
+    ("cc-by-4.0", "Licensed under CC BY 4.0", "CC BY 4.0"),
+    ("cc-by-nc-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Attribution-NonCommercial 4.0"),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "BY-NC 4.0"),
+    ("cc-by-nd-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", "Attribution-NoDerivatives 4.0"),
+    ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0", "BY-ND 4.0"),
+    ("cc-by-sa-3.0", "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "Attribution-ShareAlike 3.0"),
+    ("cc-by-sa-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Attribution-ShareAlike 4.0"),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "BY-SA 4.0"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0", "License 2.0"),
+    ("gfdl", "under the terms of the GNU Free Documentation License", "GNU Free Documentation"),
+    ("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation", "GNU General Public"),
+    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2", "either version 2"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2", "License, version 2"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", "either version 3"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3", "License, version 3"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "GNU Lesser General"),
+    ("mit", "Released under the MIT License", "the MIT License"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ""),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "License, v. 2.0"),
+    ("ofl-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1", "License, Version 1.1"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", ""),
 )
 
 
@@ -57,31 +77,47 @@ def grams(found: Column, size: int = GRAM) -> Column:
     return F.transform(places, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(size)]))
 
 
-def template_places(spark: SparkSession, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    rows = [(i, label, text) for i, (label, text) in enumerate(templates)]
-    listed = spark.createDataFrame(rows, "template int, label string, text string").withColumn("words", words(F.col("text")))
-    return listed.select("template", "label", F.size("words").alias("template_words"), F.posexplode(grams(F.col("words"))).alias("template_at", "gram"))
+def template_places(spark: SparkSession, templates: tuple[tuple[str, str, str], ...] = TEMPLATES) -> DataFrame:
+    """Word sequences of all templates with their places; ``needed`` are the places of
+    the sequences that hold the telling words."""
+    rows = [(i, *t) for i, t in enumerate(templates)]
+    listed = spark.createDataFrame(rows, "template int, label string, text string, telling string")
+    listed = listed.withColumns({"words": words(F.col("text")), "telling": words(F.col("telling"))})
+    size = F.size("telling")
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - F.greatest(size, F.lit(1))), lambda i: F.slice("words", i + 1, size) == F.col("telling"))
+    first = F.least(F.element_at(starts, -1), F.size("words") - GRAM)
+    needed = F.when(size > 0, F.sequence(first, first + F.greatest(size - GRAM, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    return listed.select("template", "label", F.size("words").alias("template_words"), needed.alias("needed"), F.posexplode(grams(F.col("words"))).alias("template_at", "gram"))
 
 
-def license_copies(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+def license_copies(docs: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES) -> DataFrame:
     """Copies of templates in ``(doc_id, text_key, words)`` rows: ``label``, first and
-    last word, and the part of the template that is ``covered``."""
+    last word, and the part of the template that is ``covered``.
+
+    A copy must have the template's telling words unchanged, and of copies that
+    overlap, only the one with the most words in common counts."""
     known = F.broadcast(template_places(docs.sparkSession, templates))  # as long as the list above
+    template = ["template", "label", "template_words", "needed"]
     hits = docs.select(*ROW, F.posexplode(grams(F.col("words"))).alias("at", "gram")).join(known, "gram")
     hits = hits.withColumn("diagonal", F.col("at") - F.col("template_at"))
-    votes = hits.groupBy(*ROW, "template", "label", "template_words", "diagonal").agg(
-        F.collect_set("template_at").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")
-    )
+    votes = hits.groupBy(*ROW, *template, "diagonal").agg(F.collect_set("template_at").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
     by_diagonal = Window.partitionBy(*ROW, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT, F.lit(True))
     merged = votes.withColumn("copy", F.sum(apart.cast("int")).over(by_diagonal))
-    copies = merged.groupBy(*ROW, "template", "label", "template_words", "copy").agg(
+    copies = merged.groupBy(*ROW, *template, "copy").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"), (F.max("last") + GRAM - 1).alias("last")
     )
     under = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1)))))
     # A span much longer than the template is scattered words, not a copy.
     whole = F.col("last") - F.col("first") + 1 <= F.col("template_words") * (2 - LEAST_COVERED) + DRIFT
-    return copies.withColumn("covered", under / F.col("template_words")).where(whole & (F.col("covered") >= LEAST_COVERED)).select(*ROW, "label", "first", "last", "covered")
+    telling = F.size(F.array_except("needed", "places")) == 0
+    copies = copies.withColumns({"under": under, "covered": under / F.col("template_words")}).where(whole & telling & (F.col("covered") >= LEAST_COVERED))
+
+    by_place = Window.partitionBy(*ROW).orderBy("first", "last", "template")
+    reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    spots = copies.withColumn("__new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn("spot", F.sum("__new").over(by_place))
+    best = F.max_by(F.struct("label", "first", "last", "covered"), F.struct("under", "covered", "template"))
+    return spots.groupBy(*ROW, "spot").agg(best.alias("copy")).select(*ROW, "copy.*")
 
 
 def phrase_places(found: Column, phrase: str) -> Column:
