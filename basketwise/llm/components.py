@@ -15,7 +15,8 @@ def _star(links: DataFrame, larger_only: bool) -> DataFrame:
         sides = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         sides = links  # a > b holds for every link
-    least = sides.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Stored, so that both sides of the join are shuffled for it and a hot node is split.
+    least = stored(sides.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least_neighbours")
     joined = sides.join(least, "a")
     if larger_only:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -179,9 +179,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     """``(doc_id, text_key, spans)``: word spans of each row that repeated
     paths cover, packed as in ``suffix_rows``; ``docs`` comes from ``keyed_texts``."""
     seeds = stored(seed_rows(docs, window, seed_words), "passage_seeds")
-    repeated = seeds.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
+    # Stored, so that both sides of each join are shuffled for it and hot keys are split.
+    repeated = stored(seeds.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed"), "repeated_seeds")
     copies = seeds.groupBy("text_key").agg(F.min("doc_id").alias("lead_id"), F.max("doc_id").alias("last_id"))
-    copies = copies.where("lead_id != last_id").select("text_key", "lead_id")
+    copies = stored(copies.where("lead_id != last_id").select("text_key", "lead_id"), "copied_texts")
     of_row = seeds.join(repeated, "seed").groupBy("doc_id", "text_key").agg(F.collect_set("seed").alias("seeds")).join(copies, "text_key", "left")
     suffixes = suffix_rows(docs.join(of_row, same_row(docs, of_row)).select(docs["*"], "seeds", "lead_id"), window, seed_words)
     # A node has at most one row of each task's batches.

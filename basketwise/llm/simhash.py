@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.llm.common import documents, stored
+from basketwise.llm.common import documents, keyed_texts, stored, whole_text
 from basketwise.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -51,14 +51,14 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)`` of every row; the 64 bits as a signed bigint."""
+    """``(doc_id, text_key, bits)`` of every row; the 64 bits as a signed bigint."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py() or "", shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(bits.view(np.int64))], ["doc_id", "text_key", "bits"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(work, "doc_id bigint, bits bigint")
+    return keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(work, "doc_id bigint, text_key bigint, bits bigint")
 
 
 def _cuts(bits: list[int], ways: int) -> list[list[int]]:
@@ -156,7 +156,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, bits, component_id)`` of every row.
+    """``(doc_id, text_key, bits, component_id)`` of every row.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked; ``component_id`` is the smallest id reachable.  Null and empty
@@ -168,15 +168,17 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     groups = components(fingerprint_links(prints.where("first_id is not null"), max_bits))
     labels = prints.join(groups, prints["first_id"] == groups["node"], "left").select("bits", F.coalesce("component", "first_id").alias("component_id"))
     return marked.join(labels, "bits").select(
-        "doc_id", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+        "doc_id", "text_key", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group; rows without an id stay."""
+    """``docs`` with one document of each group; rows without an id stay.  Where an id
+    is repeated, only its rows with the copied text go."""
     groups = near_copy_groups(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key"))
+    same = (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(whole_text(docs["text"])) == copies["copy_key"])
+    return docs.join(copies, same, "left_anti")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
