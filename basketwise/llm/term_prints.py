@@ -69,7 +69,7 @@ def in_lexicon(term: Column, known: Column) -> Column:
 
 
 def with_part_hashes(docs: DataFrame, found: str, name: str) -> DataFrame:
-    """Add ``name``: one 32-bit hash of the sorted terms ``found`` in each part, null
+    """Add ``name``: one 16-bit hash of the sorted terms ``found`` in each part, null
     where none is."""
 
     def of_size(size: int) -> Column:
@@ -79,15 +79,15 @@ def with_part_hashes(docs: DataFrame, found: str, name: str) -> DataFrame:
 
     def of_part(size: int, part: int) -> Column:
         own = F.filter(f"__{size}", lambda t: F.pmod(t, F.lit(size)) == part)
-        return F.shiftright(F.nullif(F.xxhash64(own), F.lit(NO_TERMS)), 32).cast("int")
+        return F.shiftright(F.nullif(F.xxhash64(own), F.lit(NO_TERMS)), 48).cast("smallint")
 
     hashes = F.array(*[of_part(size, part) for size in SIZES for part in range(PARTS)])
     return numbered.withColumn(name, hashes).drop(*[f"__{size}" for size in SIZES])
 
 
 def printed(prints: Column) -> Column:
-    """Fingerprint as text: eight hex digits a part, or a dash; lexicon terms first."""
-    digits = F.transform(F.concat(prints["chosen"], prints["every"]), lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), F.lit("-")))
+    """Fingerprint as text: four hex digits a part, or a dash; lexicon terms first."""
+    digits = F.transform(F.concat(prints["chosen"], prints["every"]), lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFF)), 4, "0")), F.lit("-")))
     return F.array_join(digits, ":")
 
 
