@@ -8,12 +8,14 @@ seen (its checkpoint remembers them), and each micro-batch:
 2. drops the lines the table already holds, so a line delivered again adds
    nothing, while a source file may arrive in any number of landing files;
 3. writes the rest to a fresh staging folder partitioned by ``source_file``
-   and moves the finished data files into the table's partitions.
-
-A run stopped at any point leaves whole data files only.  The next run takes up
-the interrupted batch from the checkpoint and adds the lines that are still
-missing.  A data file that cannot be moved is an error, so the checkpoint never
-passes lines that did not arrive.
+   and makes it a part of the table by renaming that one folder.
+
+So all lines of a batch appear at once: a reader sees a landed file whole or not
+at all, however many data files it fills.  A run stopped before the rename
+leaves nothing in the table; the next one takes up the interrupted batch from the
+checkpoint.  A folder that cannot be renamed is an error, so the checkpoint never
+passes lines that did not arrive.  The names of the loaded files stay with the
+data, as its partitions.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ LINE_SCHEMA = StructType(
 )
 
 STAGING = "_staging"
+LOAD = "load="  # folders of the table, one for each batch
 
 
 def parsed_schema(spark: SparkSession) -> StructType:
@@ -48,9 +51,7 @@ def parsed_schema(spark: SparkSession) -> StructType:
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     """The parsed purchase table; empty when nothing has been loaded yet."""
     schema = parsed_schema(spark)
-    if not files.list_dirs(spark, table_path) or not any(
-        d.startswith("source_file=") for d in files.list_dirs(spark, table_path)
-    ):
+    if not any(d.startswith(LOAD) for d in files.list_dirs(spark, table_path)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table_path).select(*PARSED_COLUMNS)
 
@@ -60,10 +61,12 @@ def _commit_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> Non
     # One name per delivered file: only the partitions of these are read.
     names = [r.source_file for r in batch.select("source_file").distinct().collect()]
     held = read_loaded(spark, table_path).where(F.col("source_file").isin(names)).select("source_file", "line_no")
-    staging = f"{table_path}/{STAGING}/{uuid.uuid4().hex}"
+    load = uuid.uuid4().hex
+    staging = f"{table_path}/{STAGING}/{load}"
     parsed.join(held, ["source_file", "line_no"], "left_anti").write.partitionBy("source_file").parquet(staging)
-    for part in files.list_dirs(spark, staging):
-        files.move_files(spark, f"{staging}/{part}", f"{table_path}/{part}")
+    # A batch without new lines has no partition and would leave an empty folder.
+    if files.list_dirs(spark, staging) and not files.rename(spark, staging, f"{table_path}/{LOAD}{load}"):
+        raise OSError(f"could not move {staging} to {table_path}")
 
 
 def load_purchase_files(

@@ -157,6 +157,34 @@ def test_a_source_file_may_span_landing_files(spark, scratch_dir, monkeypatch):
     assert sorted(r.line_no for r in got.collect()) == [1, 2, 3, 4]
 
 
+def test_a_file_is_visible_whole_or_not_at_all(spark, scratch_dir, monkeypatch):
+    """A run that stops among a file's many data files shows none of its lines."""
+    import pytest
+
+    from basketwise.streaming import files, incremental
+
+    landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    os.makedirs(landing)
+    rows = [(name, i, _record(str(i), "10")) for name in ("a_2023.txt", "b_2023.txt") for i in range(1, 101)]
+    _land(spark, _lines(spark, rows), landing, "d1")
+    done, rename = [], files.rename
+
+    def stops_at_the_second_call(*args):
+        done.append(args)
+        if len(done) % 2 == 0:
+            raise OSError("stopped")
+        return rename(*args) if len(done) > 2 else False
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(files, "rename", stops_at_the_second_call)
+        for _ in range(2):
+            with pytest.raises(Exception, match="could not move|stopped"):
+                load_purchase_files(spark, landing, table, ckpt)
+            assert incremental.read_loaded(spark, table).count() == 0
+    loaded = load_purchase_files(spark, landing, table, ckpt)
+    assert _bag(loaded.groupBy("source_file").count().collect()) == Counter([("a_2023.txt", 100), ("b_2023.txt", 100)])
+
+
 def test_score_merge_goes_on_after_a_stop(spark, scratch_dir):
     table = f"{scratch_dir}/scores"
     scores = spark.createDataFrame([(1, 202301, 5, 1, 1), (1, 202302, 6, 0, 2)], "product bigint, period int, npm int, hfss int, file_row bigint")
