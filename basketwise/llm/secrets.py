@@ -46,13 +46,12 @@ RULES_VERSION = "1"
 LEDGER = "blob string, rules_version string, findings array<struct<start: bigint, rank: int, kind: string, stop: bigint>>"
 
 
-def _matches(text: Column, rule: Rule, rank: int) -> Column:
-    """Array of ``(start, rank, kind, stop)`` in code points, by start."""
-    pattern = F.lit(rule.pattern)
-    between = F.transform(F.split(text, rule.pattern, -1), lambda x: F.length(x).cast("bigint"))
-    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x).cast("bigint"))
-    counted = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start: bigint, stop: bigint, counted: int>>").alias("spans"))
+def _placed(pieces: Column) -> Column:
+    """``(start, stop, counted)`` of matches from the text ``before`` each and its ``size``.
+
+    An array that grows by one element is copied each time, so long lists are summed
+    in blocks: first over the blocks, and then within each."""
+    nothing = F.array().cast("array<struct<start: bigint, stop: bigint, counted: int>>")
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["before"]
@@ -60,8 +59,33 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
         span = F.struct(begin.alias("start"), end.alias("stop"), x["counted"].alias("counted"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def within(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), nothing.alias("spans")), step)["spans"]
+
+    zero = F.lit(0).cast("bigint")
+
+    def cut(pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.size(pieces) - 1, size), lambda i: F.slice(pieces, i + 1, size))
+        return F.when(F.size(pieces) > 0, blocks).otherwise(F.array())
+
+    def joined(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda b: F.aggregate(b, zero, lambda n, x: n + x["before"] + x["size"]))
+        starts = F.aggregate(lengths, F.array(zero), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), within))
+
+    # As the element of an array, a value is computed once however often it is used.
+    return F.get(F.transform(F.transform(F.array(pieces), cut), joined), F.lit(0))
+
+
+def _matches(text: Column, rule: Rule, rank: int) -> Column:
+    """Array of ``(start, rank, kind, stop)`` in code points, by start."""
+    pattern = F.lit(rule.pattern)
+    between = F.transform(F.split(text, rule.pattern, -1), lambda x: F.length(x).cast("bigint"))
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x).cast("bigint"))
+    counted = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
     pieces = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("before"), found.alias("size"), counted.alias("counted"))
-    spans = F.filter(F.aggregate(pieces, start, step)["spans"], lambda x: x["counted"] >= rule.least)
+    spans = F.filter(_placed(pieces), lambda x: x["counted"] >= rule.least)
     as_finding = F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), x["stop"].alias("stop")))
     none = F.array().cast("array<struct<start: bigint, rank: int, kind: string, stop: bigint>>")
     return F.when(text.rlike(rule.pattern), as_finding).otherwise(none)
@@ -88,7 +112,7 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
     seen = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules_version") == rules_version)
 
     blobs = versions.select(F.sha2(text, 256).alias("blob"), F.xxhash64("doc_id").alias("holder"), text.alias("text"))
-    # One holder of each unseen blob is scanned; only texts of such rows travel.
+    # One holder of each unseen blob is scanned.
     unseen = blobs.groupBy("blob").agg(F.min("holder").alias("holder")).join(seen.select("blob"), "blob", "left_anti")
     scanned = blobs.join(unseen, ["blob", "holder"], "left_semi").select("blob", findings(F.col("text"), rules).alias("findings")).dropDuplicates(["blob"])
     scanned.select("blob", F.lit(rules_version).alias("rules_version"), "findings").write.mode("append").parquet(ledger)
