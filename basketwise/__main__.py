@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from basketwise.plans import classification, linkage, panel, products, quality, spend
+from basketwise.plans import behaviour, changes, classification, estimates, households, linkage, panel, products, publication, quality, spend
 from basketwise.session import build_session
 
-MODULES = (quality, linkage, panel, products, classification, spend)
+MODULES = (quality, linkage, panel, products, classification, spend, estimates, changes, households, behaviour, publication)
 
 
 def jobs() -> dict:

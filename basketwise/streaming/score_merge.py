@@ -20,8 +20,6 @@ the stored table plus one delivery, never the score history.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,29 +28,11 @@ from basketwise.streaming import files
 
 SCORE_COLUMNS = ("product", "period", "npm", "hfss", "file_row")
 SCORE_SCHEMA = "product bigint, period int, npm int, hfss int, file_row bigint"
-VERSION = re.compile(r"^version=(\d+)$")
-
-
-def _versions(spark: SparkSession, table_path: str, complete: bool = True) -> list[int]:
-    """Numbers of the version folders, by default of those fully written."""
-    out = []
-    for name in files.list_dirs(spark, table_path):
-        m = VERSION.match(name)
-        if m and (not complete or files.exists(spark, f"{table_path}/{name}/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path}/version={version:09d}"
 
 
 def read_current_scores(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest complete version of the current-score table (empty if none)."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return spark.read.schema(SCORE_SCHEMA).parquet(_version_path(table_path, versions[-1]))
+    return files.read_latest_version(spark, table_path, SCORE_SCHEMA)
 
 
 def merged_scores(current: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -64,8 +44,7 @@ def merged_scores(current: DataFrame, delivery: DataFrame) -> DataFrame:
 def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:
     """Merge one delivery into the table as a new version and return it."""
     current = read_current_scores(spark, table_path)
-    # A stopped merge leaves an unfinished folder; its number stays taken.
-    target = _version_path(table_path, max(_versions(spark, table_path, complete=False), default=0) + 1)
+    target = files.new_version_path(spark, table_path)
     merged_scores(current, delivery).write.mode("errorifexists").parquet(target)
     return spark.read.schema(SCORE_SCHEMA).parquet(target)
 
