@@ -1,34 +1,37 @@
-"""Removal of passages that repeat anywhere in the corpus.
-
-A suffix starts at every word.  Where two suffixes share their first
-``WINDOW`` words, the suffix tree of the corpus has an internal node at that
-depth or below, and the words on its path are a repeat.  The tree is never
-built whole:
-
-1. Every ``WINDOW``-word path contains a seed: the ``SEED_WORDS``-word
-   sequence with the smallest hash in it.  Seeds are sparse (about one word in
-   fifteen) and equal paths have equal seeds, so a path whose seed occurs once
-   in the corpus cannot repeat, and its suffix is pruned.
-2. The remaining suffixes are dealt into groups by their path digest.  Each
-   group is sorted, and suffixes with equal digests are the leaves below one
-   deep node.  Before that, each task folds its own equal suffixes into one, so
-   a passage on a third of all documents sends one row per task, not one per
-   document.  Copies of a whole text are known from the start, and one of them
-   stands for all.
-3. The words under all deep nodes are removed from their documents.
-
-Path digests have 96 bits (64 and 32), so unequal paths practically never meet.
+"""Removal of passages that repeat anywhere in the corpus, by suffix trees.
+
+A repeat of ``WINDOW`` words or more shows as a deep node of the corpus's suffix
+tree.  The tree is built in parts that each fit in memory:
+
+1. Suffixes start at seeds.  The seed of a run of ``WINDOW`` words is the
+   ``SEED_WORDS``-word sequence with the smallest hash in it, so equal runs have
+   equal seeds at equal places.  Neighbouring runs mostly share theirs, and a
+   suffix carries the words of all runs that have its seed.
+2. Suffixes are dealt into groups by their prefix, and one group becomes one
+   subtree.  The prefix is the seed.  Where a seed starts so many suffixes that
+   they would crowd a group, its runs become suffixes of their own, dealt by the
+   whole run.  A seed that occurs once in the corpus needs no subtree.
+3. In a subtree, the words from the seed on and the words before it, read
+   backwards, each form a tree.  Suffixes that share a node ``a`` words before the
+   seed and one ``WINDOW - a`` words from it on have a run in common.  Neighbouring
+   common runs join into maximal repeats.
+4. The words under repeats are removed from their documents.
+
+Each task folds its equal suffixes into one, so a passage on a third of all
+documents does not send a row for each.  Copies of a whole text are known from the
+start, and one of them stands for all.  In the trees a word is the upper half of
+its 64-bit hash, so runs that differ practically never meet.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.llm.common import documents, keyed_texts, same_row, stored, text_slices
@@ -37,7 +40,12 @@ WINDOW = 35
 SEED_WORDS = 8
 ROLL = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd factors of the two rolling digests
 
+CROWDED = 50_000  # occurrences of a seed, beyond which its runs are dealt one by one
+GROUP = 50_000  # suffixes in a subtree's group, on average
+LOW = np.uint64(0xFFFFFFFF)
+
 ROW = "doc_id bigint, text_key bigint"
+SUFFIX = f"{ROW}, bucket bigint, first int, before int, words binary, n int"
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -74,7 +82,7 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 
 class Words:
-    """Word sequences of some documents with the digests of their paths."""
+    """Word sequences of some documents, their runs of ``window`` words and the runs' seeds."""
 
     def __init__(self, texts: list[str], window: int, seed_words: int):
         words = [t.encode("utf-8", "replace").split() for t in texts]
@@ -83,24 +91,93 @@ class Words:
         self.document = np.repeat(np.arange(len(texts)), counts)
         self.hashes = np.fromiter((xxhash.xxh64_intdigest(x) for w in words for x in w), np.uint64, len(self.document))
         self.window = window
-        self.choices = window - seed_words + 1  # places of a seed in a path
-        self.seeds = mixed(rolling(self.hashes, seed_words, ROLL[0]))
+        self.grams = mixed(rolling(self.hashes, seed_words, ROLL[0]))
         starts = np.arange(max(0, len(self.hashes) - window + 1))
         whole = self.document[starts] == self.document[starts + window - 1]
-        self.starts = starts[whole]  # of the paths that lie in one document
-        self.least = np.where(whole, sliding_least(self.seeds, self.choices), 0) if len(starts) else self.seeds[:0]
+        self.starts = starts[whole]  # of the runs that lie in one document
+        # The place in the lower half lets the first of equal hashes win.
+        ranked = self.grams & ~LOW | np.arange(len(self.grams), dtype=np.uint64)
+        least = sliding_least(ranked, window - seed_words + 1) if len(starts) else ranked[:0]
+        self.seed = (least[whole] & LOW).astype(np.int64)  # place of each run's seed
+
+    def suffixes(self, seeds: np.ndarray, crowded: np.ndarray) -> Suffixes:
+        """Suffixes that start at one of ``seeds``; runs with a ``crowded`` one by themselves."""
+        asked = np.isin(self.grams[self.seed], seeds)
+        starts, seed = self.starts[asked], self.seed[asked]
+        single = np.isin(self.grams[seed], crowded)
+        cut = np.flatnonzero(single | (np.diff(seed, prepend=-1) != 0))
+        first, stop = starts[cut], starts[np.append(cut[1:], len(starts))[: len(cut)] - 1] + self.window
+        one, two = (self._digests(first, stop, r) for r in ROLL)
+        prefix = np.where(single[cut], mixed(one), self.grams[seed[cut]])
+        return Suffixes(self.document[first], first, stop, seed[cut], prefix, one, two)
+
+    def _digests(self, first: np.ndarray, stop: np.ndarray, factor: int) -> np.ndarray:
+        """Digest of the words from each ``first`` to its ``stop``."""
+        n = len(self.hashes)
+        sums = np.append(np.uint64(0), np.cumsum(self.hashes * _powers(pow(factor, -1, 1 << 64), n), dtype=np.uint64))
+        return (sums[stop] - sums[first]) * _powers(factor, n + 1)[first]
+
+    def codes(self, first: np.ndarray, stop: np.ndarray) -> pa.Array:
+        """The words from each ``first`` to its ``stop``, 32 bits each."""
+        size = stop - first
+        ends = np.append(0, np.cumsum(size))
+        at = np.repeat(first - ends[:-1], size) + np.arange(ends[-1])
+        data = (self.hashes[at] >> np.uint64(32)).astype("<u4")
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(data)])
+
+
+class Suffixes(NamedTuple):
+    """Suffixes of some documents: where their words begin and stop, the place of their
+    seed, what they are dealt by, and two digests of all their words."""
+
+    document: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    seed: np.ndarray
+    prefix: np.ndarray
+    one: np.ndarray
+    two: np.ndarray
+
+
+class Tree:
+    """Tree of word sequences, the rows of ``words``: ``order`` sorts them, and
+    neighbours in it share their first ``shared`` words."""
+
+    def __init__(self, words: np.ndarray):
+        width = words.shape[1]
+        self.order = np.argsort(np.ascontiguousarray(words).view(f"S{4 * width}")[:, 0], kind="stable")
+        same = words[self.order[1:]] == words[self.order[:-1]]
+        self.shared = np.where(same.all(axis=1), width, same.argmin(axis=1))
+
+    def nodes(self, depth: int) -> np.ndarray:
+        """Number of the node that each sequence passes ``depth`` words from the root."""
+        out = np.zeros(len(self.order), np.int64)
+        out[self.order[1:]] = np.cumsum(self.shared < depth)
+        return out
+
+
+def repeated_runs(codes: np.ndarray, size: np.ndarray, before: np.ndarray, n: np.ndarray, window: int) -> np.ndarray:
+    """Which runs of each suffix repeat, by the run's place in the suffix.
+
+    ``codes`` holds the words of all suffixes, ``size`` how many each has, ``before``
+    how many of them precede its seed, and ``n`` how often it occurs.
+    """
+    start = np.cumsum(size) - size
+    codes = np.append(codes, np.uint32(0))
 
-    def seed_places(self) -> np.ndarray:
-        """Places of the sequences that are the seed of any path."""
-        if not len(self.starts):
-            return self.starts
-        edge = np.zeros(self.choices - 1, np.uint64)
-        most = ~sliding_least(~np.concatenate([edge, self.least, edge]), self.choices)
-        return np.flatnonzero((most == self.seeds) & (most > 0))
+    def spread(first: np.ndarray, step: int, have: np.ndarray) -> np.ndarray:
+        away = np.arange(max(1, have.max()))
+        return codes[np.where(away < have[:, None], first[:, None] + step * away, len(codes) - 1)]
 
-    def digests(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        one, two = (rolling(self.hashes, self.window, r)[starts] for r in ROLL)
-        return one, two >> np.uint64(32)
+    after = size - before
+    onward, backward = Tree(spread(start + before, 1, after)), Tree(spread(start + before - 1, -1, before))
+    repeats = np.zeros((len(size), int((size - window).max()) + 1), bool)
+    for a in range(int(before.max()) + 1):
+        has = np.flatnonzero((before >= a) & (after >= window - a))
+        node = onward.nodes(window - a)[has] * len(size) + backward.nodes(a)[has]
+        _, leaf = np.unique(node, return_inverse=True)
+        repeats[has, before[has] - a] = np.bincount(leaf, n[has])[leaf] > 1
+    return repeats
 
 
 def _rows(batch: pa.RecordBatch, documents: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -111,83 +188,101 @@ def _rows(batch: pa.RecordBatch, documents: np.ndarray, **columns: np.ndarray) -
 
 
 def seed_rows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
-    """The seeds of each row's paths; ``n`` is how often a row has one."""
+    """The seeds of each row's runs; ``n`` is how often a row has one."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
             for part in text_slices(texts):
                 w = Words(texts[part], window, seed_words)
-                places = w.seed_places()
-                pairs = np.stack([w.document[places] + part.start, w.seeds[places].view(np.int64)])
+                places = np.unique(w.seed)
+                pairs = np.stack([w.document[places] + part.start, w.grams[places].view(np.int64)])
                 pairs, n = np.unique(pairs, axis=1, return_counts=True)
                 yield _rows(batch, pairs[0], seed=pairs[1], n=n)
 
     return docs.mapInArrow(work, f"{ROW}, seed bigint, n bigint")
 
 
-def suffix_rows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
-    """Suffixes whose path may repeat, from rows with their repeated ``seeds``.
+def suffix_rows(docs: DataFrame, buckets: int, window: int, seed_words: int) -> DataFrame:
+    """Suffixes that may hold a repeat, from rows with their repeated ``seeds``.
 
-    ``path`` and ``check`` are the path's digest and ``span`` the words under it
-    (first word and end, 32 bits each).  Of suffixes that are equal within a
-    task, one row stands for all with ``n`` = 2; the words under the others come
-    as rows that need no partner, which have an odd ``check`` of their own.
-    ``lead_id`` tells copies of a whole text: the lead stands for all of them,
-    and the others are known to repeat throughout.
+    ``first`` is a suffix's first word in its document, ``before`` the words before
+    its seed, and ``bucket`` the group of its prefix.  Of suffixes that are equal
+    within a slice of texts, one stands for all with ``n`` = 2.  The others are known
+    to repeat throughout; they come without ``words``, and ``n`` is their length.
+    ``lead_id`` tells copies of a whole text: the lead stands for all of them, and
+    the others are known to repeat throughout, too.
     """
 
+    def known(batch: pa.RecordBatch, document: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        return _rows(batch, document, bucket=document % buckets, first=first.astype(np.int32), before=np.zeros(len(first), np.int32),
+                     words=pa.nulls(len(first), pa.binary()), n=size.astype(np.int32))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found, known = batch["text"].to_pylist(), [], []
+            texts = batch["text"].to_pylist()
             copied = np.array(batch["lead_id"].is_valid())
             lead = np.array([a == b for a, b in zip(batch["lead_id"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)], bool)
-            for i in np.flatnonzero(copied & ~lead):
-                known.append((i, 0, len(texts[i].encode("utf-8", "replace").split())))
+            others = np.flatnonzero(copied & ~lead)
+            yield known(batch, others, 0 * others, np.array([len(texts[i].encode("utf-8", "replace").split()) for i in others], np.int64))
+            for i in others:
                 texts[i] = ""
             for part in text_slices(texts):
                 w = Words(texts[part], window, seed_words)
-                lists = batch["seeds"].slice(part.start, part.stop - part.start)
-                seeds = np.unique(lists.flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
-                starts = w.starts[np.isin(w.least[w.starts], seeds)]
-                document = w.document[starts]
-                found.append((document + part.start, starts - w.first[document], *w.digests(starts)))
-            if not found:
-                continue
-            document, start, path, check = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((start, document, check, path))
-            same = (path[order][1:] == path[order][:-1]) & (check[order][1:] == check[order][:-1])
-            again = np.concatenate([[False], same])[: len(order)]
-            twice = np.concatenate([same, [False]])[: len(order)]
-            first = order[~again]
-            yield _rows(batch, document[first], span=start[first] << 32 | start[first] + window, path=path[first].view(np.int64),
-                        check=check[first].view(np.int64) << 1, n=1 + (twice[~again] | copied[document[first]]).astype(np.int64))
-            # Neighbouring words under known nodes of a document as one span.
-            rest = np.sort(document[order[again]] << 32 | start[order[again]])
-            cut = np.flatnonzero(np.diff(rest, prepend=-2) > 1)
-            last = np.append(cut[1:], len(rest))[: len(cut)] - 1
-            mask = (1 << 32) - 1
-            known = np.array(known, dtype=np.int64).reshape(-1, 3)
-            at = np.concatenate([rest[cut] >> 32, known[:, 0]])
-            span = np.concatenate([(rest[cut] & mask) << 32 | (rest[last] & mask) + window, known[:, 1] << 32 | known[:, 2]])
-            yield _rows(batch, at, span=span, path=span, check=at << 1 | 1, n=np.full(len(at), 2))
-
-    return docs.mapInArrow(work, f"{ROW}, span bigint, path bigint, check bigint, n bigint")
+                seeds, crowded = (np.unique(batch[c].slice(part.start, part.stop - part.start).flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
+                                  for c in ("seeds", "crowded"))
+                found = w.suffixes(seeds, crowded)
+                order = np.lexsort((found.two, found.one))
+                same = (found.one[order][1:] == found.one[order][:-1]) & (found.two[order][1:] == found.two[order][:-1])
+                again, twice = np.append(False, same)[: len(order)], np.append(same, False)[: len(order)]
+                s = Suffixes(*(x[order[~again]] for x in found))
+                n = 1 + (twice[~again] | copied[s.document + part.start])
+                yield _rows(batch, s.document + part.start, bucket=(s.prefix % np.uint64(buckets)).astype(np.int64), first=(s.first - w.first[s.document]).astype(np.int32),
+                            before=(s.seed - s.first).astype(np.int32), words=w.codes(s.first, s.stop), n=n.astype(np.int32))
+                s = Suffixes(*(x[order[again]] for x in found))
+                yield known(batch, s.document + part.start, s.first - w.first[s.document], s.stop - s.first)
+
+    return docs.mapInArrow(work, SUFFIX)
+
+
+def maximal_repeats(suffixes: DataFrame, window: int) -> DataFrame:
+    """``(doc_id, text_key, span)``: each suffix's repeats (first word and end, 32 bits
+    each), from one subtree per group of prefixes."""
+
+    def work(group: pa.Table) -> pa.Table:
+        known = group.filter(group["words"].is_null())
+        group = group.filter(group["words"].is_valid())
+        first = known["first"].to_numpy().astype(np.int64)
+        at, span = [known.select(["doc_id", "text_key"])], [first << 32 | first + known["n"].to_numpy()]
+        if len(group):
+            words = group["words"].to_pylist()
+            size = np.array([len(x) // 4 for x in words])
+            repeats = repeated_runs(np.frombuffer(b"".join(words), "<u4"), size, group["before"].to_numpy(), group["n"].to_numpy(), window)
+            edges = np.diff(np.pad(repeats, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            (suffix, start), (_, stop) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+            first = group["first"].to_numpy().astype(np.int64)[suffix]
+            at.append(group.select(["doc_id", "text_key"]).take(pa.array(suffix)))
+            span.append(first + start << 32 | first + stop - 1 + window)
+        return pa.concat_tables(at).append_column("span", pa.array(np.concatenate(span), pa.int64()))
+
+    return suffixes.groupBy("bucket").applyInArrow(work, f"{ROW}, span bigint")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
-    """``(doc_id, text_key, spans)``: word spans of each row that repeated
-    paths cover, packed as in ``suffix_rows``; ``docs`` comes from ``keyed_texts``."""
+    """``(doc_id, text_key, spans)``: word spans of each row that repeat, packed as in
+    ``maximal_repeats``; ``docs`` comes from ``keyed_texts``."""
     seeds = stored(seed_rows(docs, window, seed_words), "passage_seeds")
     # Stored, so that both sides of each join are shuffled for it and hot keys are split.
-    repeated = stored(seeds.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed"), "repeated_seeds")
+    repeated = stored(seeds.groupBy("seed").agg(F.sum("n").alias("total")).where("total > 1"), "repeated_seeds")
     copies = seeds.groupBy("text_key").agg(F.min("doc_id").alias("lead_id"), F.max("doc_id").alias("last_id"))
     copies = stored(copies.where("lead_id != last_id").select("text_key", "lead_id"), "copied_texts")
-    of_row = seeds.join(repeated, "seed").groupBy("doc_id", "text_key").agg(F.collect_set("seed").alias("seeds")).join(copies, "text_key", "left")
-    suffixes = suffix_rows(docs.join(of_row, same_row(docs, of_row)).select(docs["*"], "seeds", "lead_id"), window, seed_words)
-    # A node has at most one row of each task's batches.
-    deep = suffixes.withColumn("leaves", F.sum("n").over(Window.partitionBy("path", "check"))).where("leaves > 1")
-    return deep.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans"))
+    crowded = F.col("total") > CROWDED
+    total = repeated.agg(F.sum(F.col("total") * F.when(crowded, window - seed_words + 1).otherwise(1))).first()[0] or 0
+    lists = F.collect_set("seed").alias("seeds"), F.collect_set(F.when(crowded, F.col("seed"))).alias("crowded")
+    of_row = seeds.join(repeated, "seed").groupBy("doc_id", "text_key").agg(*lists).join(copies, "text_key", "left")
+    asked = docs.join(of_row, same_row(docs, of_row)).select(docs["*"], "seeds", "crowded", "lead_id")
+    repeats = maximal_repeats(suffix_rows(asked, total // GROUP + 1, window, seed_words), window)
+    return repeats.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
