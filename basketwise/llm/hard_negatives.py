@@ -12,12 +12,15 @@ All rows are dealt to the leaves of a tree:
 - Leaves that remain are scored row by row, so results are exact.
 
 The tree has at most ``MOST_LEAVES`` leaves, so it travels with the tasks.  Leaves
-are stored in blocks of at most ``BLOCK_ROWS`` rows, however many rows are alike.
+are stored in blocks of at most ``BLOCK_ROWS`` rows, however many rows are alike,
+and queries in groups of at most ``QUERY_ROWS``.  A group is stored once, with the
+leaves that it reaches, and meets their blocks one at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ WAYS = 8
 LEAF_ROWS = 4096
 MOST_LEAVES = 512
 BLOCK_ROWS = 4096
+QUERY_ROWS = 2048
+SCORED_QUERIES = 64  # scored at a time, so that many rows of equal score need little memory
 SLACK = 1e-6  # relative, for the rounding of distances
 
 POSITIVES = 5
@@ -38,7 +43,7 @@ NEGATIVES = 5
 ANY_SCORE = 2**62
 
 ROWS = "leaf int, ids array<bigint>, labels array<bigint>, vectors array<double>"
-QUERIES = f"{ROWS}, owner array<bigint>, partner array<bigint>, low array<bigint>, high array<bigint>"
+QUERIES = "query_group string, leaves array<int>, q_ids array<bigint>, q_labels array<bigint>, q_vectors array<double>, asking binary, owner array<bigint>, partner array<bigint>, low array<bigint>, high array<bigint>"
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -147,6 +152,40 @@ class HyperplaneTree:
                 waiting.append((below, q[possible & meets.all(1)]))
 
 
+def best_in_windows(row: dict[str, np.ndarray], asked: np.ndarray, floor: np.ndarray, width: int, same_label: bool, most: int) -> list[np.ndarray]:
+    """The best ``most`` rows of a block in each of the windows ``asked`` of a group of
+    queries, as query id, partner, row id and score.
+
+    Rows below a window's ``floor`` are left out.  It rises to the last score of a
+    window that got ``most`` rows, since no lower score can be among the best.
+    """
+    rows, queries = row["vectors"].reshape(-1, width), row["q_vectors"].reshape(-1, width)
+    owners, first = np.unique(row["owner"][asked], return_index=True)
+    found = []
+    for start in range(0, len(owners), SCORED_QUERIES):
+        own = owners[start : start + SCORED_QUERIES]
+        ends = np.append(first, len(asked))[start : start + len(own) + 1]
+        score = queries[own] @ rows.T
+        least = np.minimum.reduceat(floor[asked[: ends[-1]]], ends[:-1])
+        q, at = np.nonzero(score >= least[:, None])
+        fits = ((row["q_labels"][own[q]] == row["labels"][at]) == same_label) & (row["q_ids"][own[q]] != row["ids"][at])
+        q, at = q[fits], at[fits]
+        value = score[q, at].astype(np.int64)
+        # Each row once for every window of its query.
+        windows = np.diff(ends)[q]
+        k = np.repeat(np.arange(len(q)), windows)
+        window = asked[ends[q[k]] + np.arange(len(k)) - np.repeat(np.cumsum(windows) - windows, windows)]
+        inside = (value[k] >= floor[window]) & (value[k] <= row["high"][window])
+        k, window = k[inside], window[inside]
+        order = np.lexsort((row["ids"][at[k]], -value[k], window))
+        k, window = k[order], window[order]
+        place = np.arange(len(k)) - np.searchsorted(window, window)
+        floor[window[place == most - 1]] = value[k[place == most - 1]]
+        k, window = k[place < most], window[place < most]
+        found.append((row["q_ids"][row["owner"][window]], row["partner"][window], row["ids"][at[k]], value[k]))
+    return [np.concatenate(c) for c in zip(*found, strict=True)]
+
+
 class HardNegativeIndex:
     """All rows of ``(vec_id, label, vector)``, ready for window queries."""
 
@@ -196,40 +235,42 @@ class HardNegativeIndex:
         """
         tree, width = self.tree, self.width
 
-        def routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                vectors, lists = matrix(batch["vector"], width), batch["windows"]
-                windows = lists.flatten()
-                owner = np.repeat(np.arange(len(vectors)), np.diff(lists.offsets.to_numpy()))
-                partner, low, high = (windows.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                rows: dict[int, list] = {}
-                for leaf, asked in tree.reached(vectors[owner], low.astype(float), high.astype(float)):
-                    q, place = np.unique(owner[asked], return_inverse=True)
-                    own = [batch[c].to_numpy()[q] for c in ("vec_id", "label")]
-                    rows[leaf] = [leaf, *own, vectors[q].ravel(), place, partner[asked], low[asked], high[asked]]
-                if rows:
-                    types = [pa.int32(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.float64(), *[pa.int64()] * 4)]]
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows.values(), strict=True), types, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["leaf", "ids", "labels", "vectors", "owner", "partner", "low", "high"])
+                # Neighbours share a group, which then reaches fewer leaves.
+                batch = batch.take(pa.array(np.argsort(tree.leaf_of(matrix(batch["vector"], width)), kind="stable")))
+                for start in range(0, batch.num_rows, QUERY_ROWS):
+                    part = batch.slice(start, QUERY_ROWS)
+                    vectors, lists = matrix(part["vector"], width), part["windows"]
+                    windows = lists.flatten()
+                    owner = np.repeat(np.arange(len(vectors)), np.diff(lists.offsets.to_numpy()))
+                    partner, low, high = (windows.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                    reached = dict(tree.reached(vectors[owner], low.astype(float), high.astype(float)))
+                    if not reached:
+                        continue
+                    asking = np.zeros((len(reached), len(owner)), bool)
+                    for i, asked in enumerate(reached.values()):
+                        asking[i, asked] = True
+                    row = [uuid4().hex, list(reached), part["vec_id"].to_numpy(), part["label"].to_numpy(), vectors.ravel(), np.packbits(asking, axis=1).tobytes(), owner, partner, low, high]
+                    types = [pa.string(), pa.list_(pa.int32()), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.float64())], pa.binary(), *[pa.list_(pa.int64())] * 4]
+                    names = ["query_group", "leaves", "q_ids", "q_labels", "q_vectors", "asking", "owner", "partner", "low", "high"]
+                    yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(row, types, strict=True)], names)
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Of each group, the scores that its windows' best rows so far reach.
+            floors: dict[str, np.ndarray] = {}
             for batch in batches:
                 for i in range(batch.num_rows):
-                    row = {c: batch[c][i].values.to_numpy() for c in batch.schema.names}
-                    rows, asking = row["vectors"].reshape(-1, width), row["q_vectors"].reshape(-1, width)
-                    score = (asking @ rows.T).astype(np.int64)
-                    allowed = ((row["q_labels"][:, None] == row["labels"]) == same_label) & (row["q_ids"][:, None] != row["ids"])
-                    found = []
-                    for owner, partner, low, high in zip(row["owner"], row["partner"], row["low"], row["high"], strict=True):
-                        at = np.flatnonzero(allowed[owner] & (score[owner] >= low) & (score[owner] <= high))
-                        at = at[np.lexsort((row["ids"][at], -score[owner, at]))[:most]]
-                        found += [(row["q_ids"][owner], partner, row["ids"][k], score[owner, k]) for k in at]
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["vec_id", "partner", "found_id", "score"])
-
-        routed = queries.select("vec_id", "label", "vector", "windows").mapInArrow(routes, QUERIES)
-        routed = routed.select("leaf", *[F.col(c).alias(f"q_{c}") for c in ("ids", "labels", "vectors")], "owner", "partner", "low", "high")
-        found = self.blocks.join(routed, "leaf").drop("leaf").mapInArrow(scores, "vec_id bigint, partner bigint, found_id bigint, score bigint")
+                    row = {c: batch[c][i].values.to_numpy() for c in batch.schema.names if c not in ("leaf", "query_group", "asking")}
+                    bits = np.frombuffer(batch["asking"][i].as_buffer(), np.uint8).reshape(len(row["leaves"]), -1)
+                    bits = bits[row["leaves"] == batch["leaf"][i].as_py()][0]
+                    asked = np.flatnonzero(np.unpackbits(bits, count=len(row["owner"])))
+                    floor = floors.setdefault(batch["query_group"][i].as_py(), row["low"].copy())
+                    found = best_in_windows(row, asked, floor, width, same_label, most)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["vec_id", "partner", "found_id", "score"])
+
+        asked = stored(queries.select("vec_id", "label", "vector", "windows").mapInArrow(groups, QUERIES), "vector_queries")
+        found = self.blocks.join(asked, F.array_contains("leaves", F.col("leaf"))).mapInArrow(scores, "vec_id bigint, partner bigint, found_id bigint, score bigint")
         place = F.row_number().over(Window.partitionBy("vec_id", "partner").orderBy(F.desc("score"), "found_id"))
         return found.withColumn("place", place).where(F.col("place") <= most)
 

@@ -54,6 +54,24 @@ def test_stored_embeddings(spark, data_root):
         assert Counter(tuple(r) for r in mining.embedding_negatives(spark, f"{data_root}/{scale}").collect()) == plain_negatives(rows)
 
 
+def test_queries_are_kept_once(spark, monkeypatch):
+    """However many leaves a query reaches, one copy of it is stored, in a small group."""
+    monkeypatch.setattr(mining, "LEAF_ROWS", 40)
+    monkeypatch.setattr(mining, "QUERY_ROWS", 16, raising=False)
+    kept = {}
+    store = mining.stored
+    monkeypatch.setattr(mining, "stored", lambda df, job: kept.setdefault(job, store(df, job)))
+    rng = random.Random(4)
+    rows = [(i, 0, [float(rng.randrange(-99, 99)) for _ in range(8)]) for i in range(800)]
+    index = mining.HardNegativeIndex(spark.createDataFrame(rows, "vec_id bigint, label bigint, vector array<double>"))
+    window = F.array(F.struct(F.lit(0).cast("bigint").alias("partner"), F.lit(-mining.ANY_SCORE).alias("low"), F.lit(mining.ANY_SCORE).alias("high")))
+    found = index.search(index.rows.where("vec_id < 100").withColumn("windows", window), True, 2)
+    assert found.count() == 200
+    groups = kept["vector_queries"].select("q_ids", F.size("leaves").alias("leaves")).collect()
+    assert sorted(i for g in groups for i in g.q_ids) == list(range(100))
+    assert all(len(g.q_ids) <= 16 and g.leaves > 10 for g in groups)
+
+
 def test_ranges_rule_out_leaves(spark):
     """With rows in clear groups, a narrow window leaves few leaves."""
     rng = random.Random(2)
