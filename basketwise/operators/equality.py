@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOLERANCE = 1.5e-8
+ROWS_PER_TASK = 100_000
 
 
 def agree(a: Column, b: Column, tolerance: float) -> Column:
@@ -77,6 +78,7 @@ def rows_without_partner(first: DataFrame, second: DataFrame, numbers: tuple[str
     Equal rows are counted before they meet, so one row repeated without end is no
     large group.  Values are then cut into runs in which neighbours are close; only
     runs with several values on a side are left to the search for the best pairing.
+    The rows are counted first and dealt to as many tasks as keep each one's sorts small.
     """
     columns = first.columns
     exact = [c for c in columns if c not in numbers]
@@ -86,6 +88,7 @@ def rows_without_partner(first: DataFrame, second: DataFrame, numbers: tuple[str
     counted = both.select(
         F.struct(*exact, *[m.alias(f"__missing_{i}") for i, m in enumerate(missing)]).alias("key"), F.array(*values).alias("values"), "__side",
     ).groupBy("key", "values", "__side").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.repartition(-(-both.count() // ROWS_PER_TASK) or 1, "key")
 
     run: list[str] = []
     for i in range(len(numbers)):

@@ -9,6 +9,7 @@ from functools import cache
 
 import pytest
 
+from basketwise.operators import equality
 from basketwise.operators.equality import rows_without_partner, unpaired
 
 SCHEMA = "id int, name string, x double, y double"
@@ -54,6 +55,14 @@ def test_repeated_rows_count_each(spark):
     assert rows_without_partner(a.limit(0), b.limit(0), ("x", "y")).count() == 0
 
 
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(equality, "ROWS_PER_TASK", 100, raising=False)
+    a = spark.range(2000).selectExpr("int(id) id", "'x' name", "double(id) x", "1.5D y")
+    rest = rows_without_partner(a, a.where("id >= 10"), ("x", "y"))
+    assert rest.rdd.getNumPartitions() >= 40
+    assert sorted(r.id for r in rest.collect()) == list(range(10))
+
+
 def test_pairs_move_to_make_room():
     # The first may take either partner, the second only one.
     assert unpaired([5, 5], [5, 5], [[0, 1], [0]]) == ([0, 0], [0, 0])
