@@ -12,6 +12,7 @@ from basketwise.operators.dedup import latest_per_key
 from basketwise.plans.linkage import linked_purchases
 from basketwise.sources.fixed_width import PURCHASE_LAYOUT, parse_purchase_lines
 from basketwise.sources.master_folder import read_master_folder
+from basketwise.streaming import incremental
 from basketwise.streaming.incremental import LINE_SCHEMA, load_purchase_files
 from basketwise.streaming.linkage import read_linked, start_linkage_stream
 from basketwise.streaming.score_merge import merge_delivery, read_current_scores
@@ -62,6 +63,23 @@ def test_incremental_load_is_exactly_once(spark, scratch_dir):
         assert _bag(got.collect()) == _bag(expected.select(*got.columns).collect())
 
 
+def test_only_new_lines_are_parsed(spark, scratch_dir, monkeypatch):
+    """Parsing costs most, so lines that the table holds, and copies, do not get there."""
+    parsed = []
+
+    def counting(lines, fields=None):
+        parsed.append(lines.count())
+        return parse_purchase_lines(lines, fields)
+
+    monkeypatch.setattr(incremental, "parse_purchase_lines", counting)
+    lines = _lines(spark, [("rt_2022.txt", i, _record("1", "2")) for i in (1, 2, 3, 3)])
+    _land(spark, lines, f"{scratch_dir}/landing", "a")
+    for run in ("first", "again"):
+        table = incremental.load_purchase_files(spark, f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/{run}")
+        assert table.count() == 3
+    assert sum(parsed) == 3
+
+
 def test_stream_linkage_equals_batch_linkage(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
