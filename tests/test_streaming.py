@@ -12,7 +12,7 @@ from basketwise.operators.dedup import latest_per_key
 from basketwise.plans.linkage import linked_purchases
 from basketwise.sources.fixed_width import PURCHASE_LAYOUT, parse_purchase_lines
 from basketwise.sources.master_folder import read_master_folder
-from basketwise.streaming import incremental
+from basketwise.streaming import incremental, linkage
 from basketwise.streaming.incremental import LINE_SCHEMA, load_purchase_files
 from basketwise.streaming.linkage import read_linked, start_linkage_stream
 from basketwise.streaming.score_merge import merge_delivery, read_current_scores
@@ -80,6 +80,14 @@ def test_only_new_lines_are_parsed(spark, scratch_dir, monkeypatch):
     assert sum(parsed) == 3
 
 
+def test_linkage_parses_each_line_once(spark, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(linkage, "parse_purchase_lines", lambda lines: parsed.append(lines.count()) or parse_purchase_lines(lines))
+    panel = spark.createDataFrame([], "panel_id bigint, panel_year int, region string, household_size int, income_band string, life_stage string, weight double")
+    linkage.linked_stream(_lines(spark, [("rt_2022.txt", i, _record("1", "2")) for i in (1, 2, 2)]), panel)
+    assert parsed == [2]
+
+
 def test_stream_linkage_equals_batch_linkage(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
