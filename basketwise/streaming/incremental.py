@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -40,6 +40,8 @@ LINE_SCHEMA = StructType(
     ]
 )
 
+LINE_KEY = ["source_file", "line_no"]
+
 STAGING = "_staging"
 LOAD = "load="  # folders of the table, one for each batch
 
@@ -68,23 +70,53 @@ def parsed_schema(spark: SparkSession) -> StructType:
     return parse_purchase_lines(empty).schema
 
 
+def _loads(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of the batches in the table."""
+    return [d for d in files.list_dirs(spark, table_path) if d.startswith(LOAD)]
+
+
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     """The parsed purchase table; empty when nothing has been loaded yet."""
     schema = parsed_schema(spark)
-    if not any(d.startswith(LOAD) for d in files.list_dirs(spark, table_path)):
+    if not _loads(spark, table_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table_path).select(*PARSED_COLUMNS)
 
 
-def _commit_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    # One row per delivered file: only the partitions and lines of these are read.
-    extents = batch.groupBy("source_file").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).collect()
+def _held(loaded: DataFrame, extents: list[Row]) -> DataFrame:
+    """Keys of the lines in ``loaded`` between the ``first`` and ``last`` of each file.
+
+    Only the partitions and lines of these files are read."""
     delivered = F.lit(False)
     for r in extents:
         delivered |= (F.col("source_file") == r.source_file) & F.col("line_no").between(r.first, r.last)
-    held = read_loaded(spark, table_path).where(delivered).select("source_file", "line_no")
+    return loaded.where(delivered).select(*LINE_KEY)
+
+
+def _new_lines(batch: DataFrame, loaded: DataFrame) -> DataFrame | None:
+    """One row for each line of ``batch`` that is not in ``loaded``; None if there is none.
+
+    Records are long, so those of a file delivered again are not read at all: if
+    ``loaded`` has every number from the file's first to its last, nothing is new.
+    Lines without a number or file name count as new each time."""
+    extents = batch.groupBy("source_file").agg(
+        F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count_if(F.col("line_no").isNull()).alias("unnumbered")
+    ).collect()
+    counts = _held(loaded, extents).groupBy("source_file").agg(F.count_distinct("line_no").alias("lines")).collect()
+    lines = {r.source_file: r.lines for r in counts}
+    rest = [r for r in extents if r.unnumbered or lines.get(r.source_file, 0) <= r.last - r.first]
+    if not rest:
+        return None
+    whole = [r.source_file for r in extents if r not in rest]
+    unread = batch.where(F.col("source_file").isNull() | ~F.col("source_file").isin(whole)) if whole else batch
+    return unread.dropDuplicates(LINE_KEY).join(_held(loaded, rest), LINE_KEY, "left_anti")
+
+
+def _commit_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     # Parsing costs most, so only lines that are new get there.
-    new = batch.dropDuplicates(["source_file", "line_no"]).join(held, ["source_file", "line_no"], "left_anti")
+    new = _new_lines(batch, read_loaded(spark, table_path)) if _loads(spark, table_path) else batch.dropDuplicates(LINE_KEY)
+    if new is None:
+        return
     load = uuid.uuid4().hex
     staging = f"{table_path}/{STAGING}/{load}"
     parse_purchase_lines(new).write.partitionBy("source_file").parquet(staging)

@@ -80,6 +80,32 @@ def test_only_new_lines_are_parsed(spark, scratch_dir, monkeypatch):
     assert sum(parsed) == 3
 
 
+def test_files_held_whole_are_not_written_again(spark, scratch_dir):
+    """Of a file delivered again only the line numbers are read, unless it has more lines."""
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    a, b = ([(name, i, _record("1", "2")) for i in (3, 4, 6)] for name in ("a_2022.txt", "b_2022.txt"))
+    a += [("a_2022.txt", 5, _record("1", "2"))]
+    held = []
+    for name, rows, writes in (("first", a + b[:2], 1), ("again", a + a[:2] + b[:1], 0), ("line more", a + b, 1)):
+        _land(spark, _lines(spark, rows), landing, name)
+        before = set(os.listdir(f"{table}/_staging")) | set(os.listdir(table)) if held else set()
+        found = load_purchase_files(spark, landing, table, f"{scratch_dir}/checkpoint")
+        held = sorted({*held, *(r[:2] for r in rows)})
+        assert sorted((r.source_file, r.line_no) for r in found.collect()) == held
+        after = set(os.listdir(f"{table}/_staging")) | set(os.listdir(table))
+        assert len({x for x in after - before if not x.startswith((".", "_"))}) == writes, name
+
+
+def test_lines_without_number_or_name_are_added_each_time(spark, scratch_dir):
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    record = _record("1", "2")
+    rows = [("a_2022.txt", 1, record), ("a_2022.txt", None, record), (None, 1, record), (None, None, None), ("b_2022.txt", 1, None)]
+    _land(spark, _lines(spark, rows + rows), landing, "d1")
+    for run in (1, 2, 3):
+        found = load_purchase_files(spark, landing, table, f"{scratch_dir}/checkpoint_{run}")
+        assert Counter((r.source_file, r.line_no) for r in found.collect()) == {r[:2]: run if None in r[:2] else 1 for r in rows}
+
+
 def test_linkage_parses_each_line_once(spark, monkeypatch):
     parsed = []
     monkeypatch.setattr(linkage, "parse_purchase_lines", lambda lines: parsed.append(lines.count()) or parse_purchase_lines(lines))
