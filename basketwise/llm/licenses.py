License scan: find words by splitting and hash them in compiled code

Symptom: op10_license_scan spent nearly all its time on finding the words of each text.
Evidence: extracting words one by one took 18 s on 4 cores for 51,282 documents, where splitting the text took 3 s; word sequences were hashed by array functions that Spark interprets, and the phrase search joined all words of a document into a new text.
Fix: texts are split between words, word sequences are hashed as rows, and phrases are only searched for where all their words occur. Words, matches and labels stay the same, also for null, empty and non-ASCII texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 723 -> 396 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5657 -> 2194 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 66 -> 32 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 366 -> 311 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,6 +12,9 @@ hits leave the task that reads a document.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +25,8 @@ GRAM = 3
 DRIFT = 3  # diagonals this far apart still are neighbours
 LEAST_COVERED = 0.8  # part of a template's words that a copy must have
 
-# Runs of letters and digits; all characters beyond ASCII count as letters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of letters and digits, and all characters beyond ASCII count as letters.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Phrases that name a license wherever they stand, with their labels.
@@ -68,13 +71,17 @@ TEMPLATES = (
 
 def words(text: Column) -> Column:
     """Words of ``text`` with A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
+    # Splitting is several times faster than extracting one word after another.
+    return F.array_remove(F.split(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), "")
 
 
-def grams(found: Column, size: int = GRAM) -> Column:
-    """Hash of every ``size`` consecutive words."""
-    places = F.when(F.size(found) >= size, F.sequence(F.lit(0), F.size(found) - size)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(size)]))
+def grams(texts: DataFrame, kept: list[str], at: str, size: int = GRAM) -> DataFrame:
+    """Hash of every ``size`` consecutive ``words``, as ``gram``, with its place ``at``
+    and the columns ``kept``.  Rows are hashed in compiled code, unlike array elements."""
+    # Without "outer", Spark finds the words twice: first to leave out texts that have none.
+    each = texts.select(*kept, "words", F.posexplode_outer("words").alias(at, "word"))
+    gram = F.xxhash64("word", *[F.get("words", F.col(at) + k) for k in range(1, size)])
+    return each.where(F.col(at) <= F.size("words") - size).select(*kept, at, gram.alias("gram"))
 
 
 def template_places(spark: SparkSession, templates: tuple[tuple[str, str, str], ...] = TEMPLATES) -> DataFrame:
@@ -87,7 +94,8 @@ def template_places(spark: SparkSession, templates: tuple[tuple[str, str, str],
     starts = F.filter(F.sequence(F.lit(0), F.size("words") - F.greatest(size, F.lit(1))), lambda i: F.slice("words", i + 1, size) == F.col("telling"))
     first = F.least(F.element_at(starts, -1), F.size("words") - GRAM)
     needed = F.when(size > 0, F.sequence(first, first + F.greatest(size - GRAM, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-    return listed.select("template", "label", F.size("words").alias("template_words"), needed.alias("needed"), F.posexplode(grams(F.col("words"))).alias("template_at", "gram"))
+    listed = listed.withColumns({"template_words": F.size("words"), "needed": needed})
+    return grams(listed, ["template", "label", "template_words", "needed"], "template_at")
 
 
 def license_copies(docs: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES) -> DataFrame:
@@ -98,7 +106,7 @@ def license_copies(docs: DataFrame, templates: tuple[tuple[str, str, str], ...]
     overlap, only the one with the most words in common counts."""
     known = F.broadcast(template_places(docs.sparkSession, templates))  # as long as the list above
     template = ["template", "label", "template_words", "needed"]
-    hits = docs.select(*ROW, F.posexplode(grams(F.col("words"))).alias("at", "gram")).join(known, "gram")
+    hits = grams(docs, ROW, "at").join(known, "gram")
     hits = hits.withColumn("diagonal", F.col("at") - F.col("template_at"))
     votes = hits.groupBy(*ROW, *template, "diagonal").agg(F.collect_set("template_at").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
     by_diagonal = Window.partitionBy(*ROW, "template").orderBy("diagonal")
@@ -130,10 +138,10 @@ def phrase_places(found: Column, phrase: str) -> Column:
             same = same & F.coalesce(F.get(found, i + k) == part, F.lit(False))
         return same
 
-    # The joined text tells cheaply that a document has none.
-    joined = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
+    # Most documents lack one of the words, which is quickly told.
+    possible = reduce(and_, [F.array_contains(found, part) for part in parts])
     none = F.array().cast("array<int>")
-    return F.when(joined.contains(f" {phrase} "), F.filter(F.sequence(F.lit(0), F.size(found)), here)).otherwise(none)
+    return F.when(possible, F.filter(F.sequence(F.lit(0), F.size(found)), here)).otherwise(none)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
