@@ -133,10 +133,11 @@ def _listed(found: Column) -> Column:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of secrets in every document."""
-    scanned = scan_versions(documents(spark, data_dir).select("doc_id", "text"))
+    # Taking the id alone first lets Spark leave the texts out of the join with the findings.
+    scanned = scan_versions(documents(spark, data_dir).select("doc_id", "text")).select("row.doc_id", "findings")
     found = F.col("findings")
     base = F.filter(found, lambda x: x["rank"] < len(BASE_RULES))
     count = {f"n_{r.kind}": F.size(_of_rule(found, i)).cast("bigint") for i, r in enumerate(BASE_RULES)}
     return scanned.select(
-        "row.doc_id", *[c.alias(n) for n, c in count.items()], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(found).alias("spans")
+        "doc_id", *[c.alias(n) for n, c in count.items()], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(found).alias("spans")
     )

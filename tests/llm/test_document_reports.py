@@ -62,6 +62,18 @@ def test_secrets(spark, folder, texts):
         assert set(listed) <= set(found[i][4].split(","))
 
 
+def test_texts_stay_out_of_the_join_with_findings(spark, scratch_dir):
+    # Invented credentials.
+    text = "token = abcdefgh1"
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = secrets.document_secrets(spark, scratch_dir)
+    assert sorted(((r["doc_id"] or 0), r["n_assign"]) for r in found.collect()) == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 0), (3, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join LeftOuter") :].splitlines()[1]
+    assert "sha2(" in joined and "struct(" not in joined
+
+
 def test_near_copies(spark, folder, texts):
     prints = {}
     for i, t in texts.items():
